@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import sales, staging
+from ledgerline.operators import quality, sales, staging
 from ledgerline.session import run_folder
-from ledgerline.sources.raw import RawLayer
+from ledgerline.sources.raw import STORE_TABLES, RawLayer
 from ledgerline.sources.sinks import publish_table
 
 DEFAULT_PRODUCT = "Woolly Bear Plush"
@@ -126,3 +126,94 @@ def join_items_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Staged lines with their product names."""
     items, _, products = staged_views(spark, raw_dir)
     return sales.join_items_products(items, products)
+
+
+# --- data checks -----------------------------------------------------------
+
+FRESHNESS_AS_OF = "2026-04-15 00:00:00"
+
+
+def raw_tables(spark: SparkSession, raw_dir: str, names: list[str] | None = None
+               ) -> dict[str, DataFrame]:
+    """The raw store tables by dataset name."""
+    raw = _raw(spark, raw_dir)
+    return {name: raw.table(name) for name in (names or STORE_TABLES)}
+
+
+def staged_models(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """Staging views and the (unstored) mart, by model name."""
+    items, orders, products = staged_views(spark, raw_dir)
+    return {"stg_orders": orders, "stg_order_items": items, "stg_products": products,
+            "monthly_sales_summary": sales.monthly_sales_summary(items, orders, products)}
+
+
+def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """NULL counts for every column of the eight raw tables."""
+    return quality.check_not_null(raw_tables(spark, raw_dir))
+
+
+def check_unique(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repeated values of each raw table's key column."""
+    return quality.check_unique(raw_tables(spark, raw_dir))
+
+
+def check_suite(spark: SparkSession, raw_dir: str, layer: str = "all") -> DataFrame:
+    """The fourteen declared checks on the staging views and the mart."""
+    return quality.check_suite(staged_models(spark, raw_dir), layer)
+
+
+def source_freshness(spark: SparkSession, raw_dir: str,
+                     as_of: str = FRESHNESS_AS_OF) -> DataFrame:
+    """Freshness of the three manifest tables against ``as_of``."""
+    return quality.source_freshness(
+        raw_tables(spark, raw_dir, ["store_orders", "order_items", "products"]), as_of)
+
+
+def table_row_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows in each raw table."""
+    return quality.table_row_counts(raw_tables(spark, raw_dir))
+
+
+def duplicate_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact repeated rows per raw table."""
+    return quality.duplicate_rows(raw_tables(spark, raw_dir))
+
+
+def restated_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders whose key carries more than one version of the row."""
+    return quality.restated_orders(_raw(spark, raw_dir).orders)
+
+
+def orphan_references(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dangling references per foreign-key link."""
+    return quality.orphan_references(raw_tables(spark, raw_dir))
+
+
+def duplicate_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Accounts sharing one e-mail address."""
+    return quality.duplicate_accounts(_raw(spark, raw_dir).users)
+
+
+def schema_conformance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Manifest columns and types against what staging accepts."""
+    return quality.schema_conformance(
+        spark, raw_tables(spark, raw_dir, ["store_orders", "order_items", "products"]))
+
+
+def invalid_order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw order lines with each rule they break."""
+    raw = _raw(spark, raw_dir)
+    return quality.invalid_order_lines(raw.order_items, raw.orders, raw.products)
+
+
+def reconcile_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stored mart against a recomputation from the raw tables."""
+    raw = _raw(spark, raw_dir)
+    return quality.reconcile_mart(stored_mart(spark, raw_dir), raw.order_items,
+                                  raw.orders, raw.products)
+
+
+def order_total_mismatch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders whose total disagrees with their lines."""
+    items, orders, _ = staged_views(spark, raw_dir)
+    return quality.order_total_mismatch(items, orders)
