@@ -126,3 +126,41 @@ SELECT order_item_id, is_primary_item AS is_primary_item_raw,
          AS is_primary_item
 FROM order_items
 """
+
+
+# Spark SQL bodies of the staging models, for publishing them as catalog
+# views. A view stores this text and re-resolves ``{source}`` each time it is
+# read, so it always shows the raw table's current rows. The expressions are
+# the ones the DataFrame functions above build.
+STAGING_VIEW_SQL = {
+    "stg_orders": """
+SELECT CAST(order_id AS BIGINT) AS order_id,
+       CAST(created_at AS TIMESTAMP_NTZ) AS created_at,
+       CAST(website_session_id AS BIGINT) AS website_session_id,
+       CAST(user_id AS BIGINT) AS user_id,
+       CAST(primary_product_id AS BIGINT) AS primary_product_id,
+       CAST(items_purchased AS BIGINT) AS items_purchased,
+       CAST(price_usd AS DECIMAL(10,2)) AS price_usd,
+       CAST(cogs_usd AS DECIMAL(10,2)) AS cogs_usd
+FROM {source} WHERE order_id IS NOT NULL""",
+    "stg_order_items": """
+SELECT CAST(order_item_id AS BIGINT) AS order_item_id,
+       CAST(created_at AS TIMESTAMP_NTZ) AS created_at,
+       CAST(order_id AS BIGINT) AS order_id,
+       CAST(product_id AS BIGINT) AS product_id,
+       CASE WHEN CAST(is_primary_item AS BIGINT) = 1 THEN TRUE
+            WHEN CAST(is_primary_item AS BIGINT) = 0 THEN FALSE END AS is_primary_item,
+       CAST(price_usd AS DECIMAL(10,2)) AS price_usd,
+       CAST(cogs_usd AS DECIMAL(10,2)) AS cogs_usd
+FROM {source} WHERE order_item_id IS NOT NULL""",
+    "stg_products": """
+SELECT CAST(product_id AS BIGINT) AS product_id,
+       CAST(created_at AS TIMESTAMP_NTZ) AS created_at,
+       CAST(product_name AS STRING) AS product_name,
+       CAST(description AS STRING) AS description
+FROM {source} WHERE product_id IS NOT NULL""",
+}
+
+# Raw table each staging model reads.
+STAGING_SOURCES = {"stg_orders": "store_orders", "stg_order_items": "order_items",
+                   "stg_products": "products"}

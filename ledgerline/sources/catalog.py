@@ -92,7 +92,7 @@ def scan_named(spark: SparkSession, layers: dict[str, str], layer: str,
         raise KeyError(f"unknown layer {layer!r}")
     namespace = layers[layer]
     if namespace:
-        if not spark.catalog.tableExists(name, namespace):
+        if not spark.catalog.tableExists(f"{namespace}.{name}"):
             raise KeyError(f"no table {name!r} in layer {layer!r}")
         return spark.table(qualified(namespace, name))
     if not spark.catalog.tableExists(name):

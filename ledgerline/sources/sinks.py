@@ -5,16 +5,19 @@ Each load returns the number of rows it read from the source, measured with
 never counted again.
 
 Safe publishing. Spark reads lazily, during the write, so a plain
-``overwrite`` would drop the old target before the source has been read. The
-loads therefore first cut the source's lineage with a reliable
-``checkpoint()`` into the shared ``spark.checkpoint.dir``: if reading the
-source fails, the target has not been touched yet. Only then is the target
-replaced from the checkpointed copy. Pass ``safe=False`` to skip the extra
-copy when the source is itself a stable snapshot.
+``overwrite`` would drop the old target before the source has been read.
+Catalog targets therefore write every replacement into a fresh version
+folder below the table's location and move the catalog entry onto it only
+once the write has committed: if reading the source fails, the old table is
+still in place and the data is written exactly once. JDBC targets cannot be
+swapped that way, so they first cut the source's lineage with a reliable
+``checkpoint()`` into the shared ``spark.checkpoint.dir`` (pass
+``safe=False`` when the source is itself a stable snapshot).
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -69,35 +72,43 @@ class CatalogTarget:
         return f"{self.location.rstrip('/')}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.namespace)
+        return self.spark.catalog.tableExists(f"{self.namespace}.{table}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def replace(self, df: DataFrame, table: str, safe: bool = True) -> int:
-        """Replace the target wholesale; it takes the source's schema."""
-        self.ensure()
-        staged = _stage(df, safe)
-
-        def write(frame: DataFrame) -> None:
-            frame.write.mode("overwrite").format("parquet") \
-                .option("path", self.path(table)).saveAsTable(self.name(table))
+    def replace(self, df: DataFrame, table: str) -> int:
+        """Replace the target wholesale; it takes the source's schema.
 
-        return _write_counted(staged, write)
-
-    def truncate_load(self, df: DataFrame, table: str, safe: bool = True) -> int:
-        """Empty and reload, keeping an existing target's schema; create it if absent."""
+        The rows go to a new version folder first; the catalog entry is
+        dropped and re-created over that folder only after the write
+        committed, so a failed source read leaves the old table untouched.
+        Earlier version folders are left in place for the caller to prune.
+        """
+        self.ensure()
+        version = f"{self.path(table)}/v-{uuid.uuid4().hex[:16]}"
+        rows = _write_counted(
+            df, lambda frame: frame.write.mode("errorifexists").parquet(version))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.catalog.createTable(self.name(table), path=version, source="parquet")
+        return rows
+
+    def truncate_load(self, df: DataFrame, table: str) -> int:
+        """Empty and reload, keeping an existing target's schema; create it if absent.
+
+        Source columns are matched to the target's by name before anything
+        is emptied, so a source column the target lacks fails the load with
+        the old rows still in place.
+        """
         self.ensure()
         if not self.exists(table):
-            return self.replace(df, table, safe)
-        target_schema = self.read(table).schema
-        aligned = align_to_schema(df, target_schema)
-        staged = _stage(aligned, safe)
+            return self.replace(df, table)
+        aligned = align_to_schema(df, self.read(table).schema)
 
         def write(frame: DataFrame) -> None:
             frame.write.insertInto(self.name(table), overwrite=True)
 
-        return _write_counted(staged, write)
+        return _write_counted(aligned, write)
 
 
 def align_to_schema(df: DataFrame, schema) -> DataFrame:
@@ -174,9 +185,9 @@ class JdbcTarget:
                 .option("numPartitions", str(partitions or self.num_partitions))
         return reader.load()
 
-    def _writer(self, frame: DataFrame, mode: str, truncate: bool):
-        return frame.write.format("jdbc").mode(mode).option("url", self.url) \
-            .option("dbtable", self.name_for_write) \
+    def _writer(self, frame: DataFrame, table: str, truncate: bool):
+        return frame.write.format("jdbc").mode("overwrite").option("url", self.url) \
+            .option("dbtable", self.name(table)) \
             .option("batchsize", str(self.batch_size)) \
             .option("numPartitions", str(self.num_partitions)) \
             .option("truncate", "true" if truncate else "false") \
@@ -184,8 +195,7 @@ class JdbcTarget:
 
     def replace(self, df: DataFrame, table: str, safe: bool = True) -> int:
         staged = _stage(df, safe)
-        self.name_for_write = self.name(table)
-        return _write_counted(staged, lambda f: self._writer(f, "overwrite", False).save())
+        return _write_counted(staged, lambda f: self._writer(f, table, False).save())
 
     def truncate_load(self, df: DataFrame, table: str, safe: bool = True) -> int:
         try:
@@ -195,8 +205,7 @@ class JdbcTarget:
         if existing is None:
             return self.replace(df, table, safe)
         staged = _stage(align_to_schema(df, existing), safe)
-        self.name_for_write = self.name(table)
-        return _write_counted(staged, lambda f: self._writer(f, "overwrite", True).save())
+        return _write_counted(staged, lambda f: self._writer(f, table, True).save())
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
