@@ -6,7 +6,7 @@ that it stays inside whole-stage code generation; none of them is a UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY_TYPE = "decimal(10,2)"
@@ -92,3 +92,21 @@ def month_range(label: str) -> tuple[str, str]:
         raise ValueError(f"month label must look like YYYY-MM, got {label!r}")
     ny, nm = (y + 1, 1) if m == 12 else (y, m + 1)
     return f"{y:04d}-{m:02d}-01 00:00:00", f"{ny:04d}-{nm:02d}-01 00:00:00"
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "left") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL, keeping one copy of each key.
+
+    Grouped results may carry a NULL group (a NULL product name, direct
+    traffic's NULL source); a plain equi-join would drop it. Spark still
+    plans ``<=>`` keys as an equi-join (hash or sort-merge), not a nested
+    loop.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_right_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_right_{k}"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_right_{k}" for k in keys])
