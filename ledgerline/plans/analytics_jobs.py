@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import customers, products, staff, staging, traffic
+from ledgerline.operators import customers, products, scoring, staff, staging, traffic
+from ledgerline.session import require_checkpoint_root
 from ledgerline.sources.raw import RawLayer
 
 
@@ -133,3 +134,10 @@ def cross_sell_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
 def employee_reporting_chain(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per staff member: top of the management chain, depth, direct reports."""
     return staff.employee_reporting_chain(_raw(spark, raw_dir).employees)
+
+
+def session_conversion_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fit a conversion score on arrival-time visit features and score every visit."""
+    require_checkpoint_root(spark)
+    raw = _raw(spark, raw_dir)
+    return scoring.session_conversion_model(raw.sessions, raw.pageviews, raw.orders)
