@@ -91,13 +91,17 @@ def score_visits(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def session_conversion_model(sessions: DataFrame, pageviews: DataFrame,
-                             orders: DataFrame) -> DataFrame:
+                             orders: DataFrame, model_path: str) -> DataFrame:
     """Fit the model on the fitting share of visits and score every visit.
 
     The feature table is written to the checkpoint folder first
     (``checkpoint()``), so fitting's several passes and the scoring pass
-    reuse it instead of recomputing the page-view aggregation.
+    reuse it instead of recomputing the page-view aggregation. The fitted
+    pipeline is saved to ``model_path`` and scoring uses the saved copy: it
+    is the artifact other jobs can score with, and it carries no training
+    summary (which holds a reference to the session that tasks cannot
+    serialize once the session has used observed metrics).
     """
     features = visit_features(sessions, pageviews, orders).checkpoint()
-    model = fit_conversion_model(features)
-    return score_visits(model, features)
+    fit_conversion_model(features).write().overwrite().save(model_path)
+    return score_visits(PipelineModel.load(model_path), features)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import customers, products, scoring, staff, staging, traffic
-from ledgerline.session import require_checkpoint_root
+from ledgerline.session import run_folder
 from ledgerline.sources.raw import RawLayer
 
 
@@ -138,6 +138,6 @@ def employee_reporting_chain(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def session_conversion_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Fit a conversion score on arrival-time visit features and score every visit."""
-    require_checkpoint_root(spark)
     raw = _raw(spark, raw_dir)
-    return scoring.session_conversion_model(raw.sessions, raw.pageviews, raw.orders)
+    return scoring.session_conversion_model(raw.sessions, raw.pageviews, raw.orders,
+                                            run_folder(spark, "conversion_model"))
