@@ -11,8 +11,7 @@ folder below the table's location and move the catalog entry onto it only
 once the write has committed: if reading the source fails, the old table is
 still in place and the data is written exactly once. JDBC targets cannot be
 swapped that way, so they first cut the source's lineage with a reliable
-``checkpoint()`` into the shared ``spark.checkpoint.dir`` (pass
-``safe=False`` when the source is itself a stable snapshot).
+``checkpoint()`` into the shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -156,7 +155,10 @@ class JdbcTarget:
     ``schema`` qualifies the table names; ``properties`` carries driver,
     user and password. Writes go out in parallel from ``numPartitions``
     partitions with batched inserts. The source is checkpointed first, so a
-    failing read leaves the old target in place.
+    failing read leaves the old target in place, and the rows read are the
+    rows of that checkpoint: Spark's JDBC writer runs as a separate action
+    that observed metrics do not reach, so the load counts the
+    checkpointed copy the write then reads, not the target.
     """
 
     spark: SparkSession
@@ -193,19 +195,25 @@ class JdbcTarget:
             .option("truncate", "true" if truncate else "false") \
             .options(**self._options())
 
-    def replace(self, df: DataFrame, table: str, safe: bool = True) -> int:
-        staged = _stage(df, safe)
-        return _write_counted(staged, lambda f: self._writer(f, table, False).save())
+    def _load(self, df: DataFrame, table: str, truncate: bool) -> int:
+        staged = _stage(df, True)
+        rows = staged.count()
+        self._writer(staged, table, truncate).save()
+        return rows
 
-    def truncate_load(self, df: DataFrame, table: str, safe: bool = True) -> int:
+    def replace(self, df: DataFrame, table: str) -> int:
+        """Drop and recreate the target from the source; it takes the source's schema."""
+        return self._load(df, table, truncate=False)
+
+    def truncate_load(self, df: DataFrame, table: str) -> int:
+        """Empty and reload an existing target in its own layout; create it if absent."""
         try:
             existing = self.read(table).schema
         except Exception:
             existing = None
         if existing is None:
-            return self.replace(df, table, safe)
-        staged = _stage(align_to_schema(df, existing), safe)
-        return _write_counted(staged, lambda f: self._writer(f, table, True).save())
+            return self.replace(df, table)
+        return self._load(align_to_schema(df, existing), table, truncate=True)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -124,3 +124,21 @@ def test_full_refresh_reruns_to_equal_results(spark, sf0001):
 def test_build_marts_layer_alone_uses_existing_views(spark, sf0001):
     report = load_jobs.build_models(spark, sf0001, "marts").collect()
     assert [(r.model, r.kind) for r in report] == [("monthly_sales_summary", "table")]
+
+
+def test_jdbc_round_trip_with_partitioned_read(spark, sf0001):
+    from ledgerline.sources.sinks import JdbcTarget
+
+    # an in-memory Derby database inside this JVM; no server is involved
+    target = JdbcTarget(spark, "jdbc:derby:memory:ledgerline_test;create=true", schema="APP",
+                        properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+                        num_partitions=4)
+    source = spark.read.parquet(os.path.join(sf0001, "order_items.parquet"))
+    assert target.replace(source, "ORDER_ITEMS") == source.count()
+    back = target.read("ORDER_ITEMS", split_column="order_item_id", lower=1000, upper=1200,
+                       partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.schema.simpleString() == source.schema.simpleString()
+    assert _rows(back) == _rows(source)
+    assert target.truncate_load(source.limit(5), "ORDER_ITEMS") == 5
+    assert target.read("ORDER_ITEMS").count() == 5
