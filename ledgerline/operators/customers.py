@@ -34,19 +34,20 @@ def order_line_revenue(stg_items: DataFrame) -> DataFrame:
 
 
 def customer_value(orders: DataFrame, stg_items: DataFrame) -> DataFrame:
-    """Per customer: distinct orders, first and last order time, line revenue."""
+    """Per customer: distinct orders, first and last order time, line revenue.
+
+    Orders are reduced to one row per ``(user_id, order_id)``, given their
+    order's line revenue by a one-row-per-order join, and summed per
+    customer in a single aggregate.
+    """
     per_order = customer_orders(orders).groupBy("user_id", "order_id").agg(
         F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
-    revenue = per_order.select("user_id", "order_id") \
-        .join(order_line_revenue(stg_items), "order_id", "left")
-    totals = per_order.groupBy("user_id").agg(
+    with_revenue = per_order.join(order_line_revenue(stg_items), "order_id", "left")
+    return with_revenue.groupBy("user_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.min("first_at").alias("first_order_at"),
-        F.max("last_at").alias("last_order_at"))
-    spend = revenue.groupBy("user_id").agg(F.sum("line_revenue").alias("line_revenue"))
-    return totals.join(spend, "user_id", "left").select(
-        "user_id", "orders", "first_order_at", "last_order_at",
-        F.coalesce(F.col("line_revenue"), F.lit(0)).cast(REVENUE_TYPE)
+        F.max("last_at").alias("last_order_at"),
+        F.coalesce(F.sum("line_revenue"), F.lit(0)).cast(REVENUE_TYPE)
         .alias("line_revenue_usd"))
 
 
