@@ -179,7 +179,7 @@ def spot_order_count(orders_raw: DataFrame, items_raw: DataFrame, products_raw:
 # tests. DuckDB divides decimals in floating point, so the exact
 # decimal(38,20) average is formed from integer cents: round half up of
 # cents * 10^18 / orders, printed back as a decimal literal.
-_STAGED_SQL = """
+STAGED_LINES_SQL = """
 items AS (
   SELECT order_item_id, order_id, product_id,
          CAST(CAST(price_usd AS VARCHAR) AS DECIMAL(10,2)) AS price_usd
@@ -205,7 +205,7 @@ CAST(CASE WHEN cents IS NULL THEN NULL ELSE
 """
 
 MONTHLY_SALES_SUMMARY_SQL = f"""
-WITH {_STAGED_SQL},
+WITH {STAGED_LINES_SQL},
 agg AS (
   SELECT product_name, month, CAST(SUM(price_usd) AS DECIMAL(20,2)) AS revenue_usd,
          CAST(COUNT(DISTINCT order_id) AS BIGINT) AS order_count
