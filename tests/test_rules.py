@@ -130,3 +130,13 @@ def test_conversion_score_ranks_held_out_visits(spark, sf001):
         .evaluate(joined.where("held_out"))
     assert auc >= 0.60
     assert Counter(r.held_out for r in labels.collect())[True] > 0
+
+
+def test_command_line_lists_every_job():
+    from ledgerline.__main__ import available_jobs
+
+    registry = available_jobs()
+    for name in ("monthly_sales_summary", "check_suite", "replicate_schema",
+                 "streaming_monthly_sales", "session_conversion_model", "product_margin"):
+        assert name in registry
+    assert "staged_views" not in registry and "raw_tables" not in registry
