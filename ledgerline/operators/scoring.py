@@ -64,9 +64,13 @@ def visit_features(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame)
 
 
 def conversion_pipeline(reg_param: float = 0.01) -> Pipeline:
-    """Index and one-hot encode the features, then fit a logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
+    """Index and one-hot encode the features, then fit a logistic regression.
+
+    One multi-column indexer learns every feature's values in a single pass.
+    """
+    indexer = StringIndexer(inputCols=CATEGORICAL,
+                            outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
@@ -74,7 +78,7 @@ def conversion_pipeline(reg_param: float = 0.01) -> Pipeline:
                                 outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label",
                                regParam=reg_param, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def fit_conversion_model(features: DataFrame) -> PipelineModel:
