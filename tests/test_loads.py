@@ -142,3 +142,26 @@ def test_jdbc_round_trip_with_partitioned_read(spark, sf0001):
     assert _rows(back) == _rows(source)
     assert target.truncate_load(source.limit(5), "ORDER_ITEMS") == 5
     assert target.read("ORDER_ITEMS").count() == 5
+
+
+def test_manifest_rerun_replaces_targets_whatever_their_schema(spark, sf0001):
+    raw_ns = replication.register_raw_namespace(spark, sf0001,
+                                                ["store_orders", "order_items", "products"])
+    read = replication.catalog_reader(spark, raw_ns)
+    target = replication.fresh_target(spark, "t_manifest")
+    target.replace(spark.range(3).withColumnRenamed("id", "unrelated"), "products")
+    first = _rows(replication.replicate_manifest(spark, read, target))
+    second = _rows(replication.replicate_manifest(spark, read, target))
+    assert first == second == [("order_items", 109), ("products", 15), ("store_orders", 90)]
+    assert target.read("store_orders").columns == replication.MANIFEST[0][1]
+    assert target.read("products").columns == replication.MANIFEST[2][1]
+
+
+def test_named_reads_resolve_sources_and_models(spark, sf0001):
+    assert load_jobs.scan_named(spark, sf0001, "raw", "products").count() == 15
+    assert load_jobs.scan_named(spark, sf0001, "staging", "stg_products").count() == 14
+    assert load_jobs.scan_named(spark, sf0001, "marts", "monthly_sales_summary").count() > 0
+    with pytest.raises(KeyError):
+        load_jobs.scan_named(spark, sf0001, "raw", "no_such_table")
+    with pytest.raises(KeyError):
+        load_jobs.scan_named(spark, sf0001, "nowhere", "products")
