@@ -141,3 +141,8 @@ def session_conversion_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = _raw(spark, raw_dir)
     return scoring.session_conversion_model(raw.sessions, raw.pageviews, raw.orders,
                                             run_folder(spark, "conversion_model"))
+
+
+def page_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per pair of consecutive pages within a visit, how many visits made that move."""
+    return traffic.page_transitions(_raw(spark, raw_dir).pageviews)

@@ -140,3 +140,30 @@ def test_command_line_lists_every_job():
                  "streaming_monthly_sales", "session_conversion_model", "product_margin"):
         assert name in registry
     assert "staged_views" not in registry and "raw_tables" not in registry
+
+
+def test_page_transitions_across_partition_boundaries(spark):
+    import random
+
+    rng = random.Random(7)
+    pages = ["/home", "/products", "/cart", None, "/billing"]
+    rows, next_id = [], 1
+    # made up for the test: one long visit (like a crawler) and several short ones
+    for visit, length in [(1, 400), (2, 3), (3, 1), (4, 25)]:
+        for step in range(length):
+            rows.append((next_id, f"2024-01-01 00:{step // 60:02d}:{step % 60:02d}", visit,
+                         rng.choice(pages)))
+            next_id += 1
+    rows.append(rows[5])  # an exact repeated row
+    pv = spark.createDataFrame(rows, "website_pageview_id bigint, created_at string, "
+                               "website_session_id bigint, pageview_url string") \
+        .withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    want: dict = {}
+    seen = sorted(set(rows), key=lambda r: (r[2], r[1], r[0]))
+    pairs = {(a[2], a[3], b[3]) for a, b in zip(seen, seen[1:]) if a[2] == b[2]}
+    for _, src, dst in pairs:
+        want[(src, dst)] = want.get((src, dst), 0) + 1
+    for parts in (1, 7, 64):
+        got = {(r.from_url, r.to_url): r.visits
+               for r in traffic.page_transitions(pv, parts).collect()}
+        assert got == want
