@@ -79,17 +79,23 @@ class CatalogTarget:
     def replace(self, df: DataFrame, table: str) -> int:
         """Replace the target wholesale; it takes the source's schema.
 
-        The rows go to a new version folder first; the catalog entry is
-        dropped and re-created over that folder only after the write
-        committed, so a failed source read leaves the old table untouched.
+        The rows go to a new version folder first; only after the write
+        committed does the catalog entry move to it (re-pointed in one step
+        when the layout is unchanged, otherwise dropped and re-created), so a
+        failed source read leaves the old table untouched.
         Earlier version folders are left in place for the caller to prune.
         """
         self.ensure()
         version = f"{self.path(table)}/v-{uuid.uuid4().hex[:16]}"
         rows = _write_counted(
             df, lambda frame: frame.write.mode("errorifexists").parquet(version))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.catalog.createTable(self.name(table), path=version, source="parquet")
+        if self.exists(table) and self.read(table).schema == self.spark.read.parquet(version).schema:
+            # same layout: one catalog update moves readers to the new files
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{version}'")
+            self.spark.catalog.refreshTable(self.name(table))
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            self.spark.catalog.createTable(self.name(table), path=version, source="parquet")
         return rows
 
     def truncate_load(self, df: DataFrame, table: str) -> int:

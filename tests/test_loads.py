@@ -165,3 +165,13 @@ def test_named_reads_resolve_sources_and_models(spark, sf0001):
         load_jobs.scan_named(spark, sf0001, "raw", "no_such_table")
     with pytest.raises(KeyError):
         load_jobs.scan_named(spark, sf0001, "nowhere", "products")
+
+
+def test_replace_with_same_layout_moves_readers_to_new_rows(spark):
+    target = replication.fresh_target(spark, "t_same_layout")
+    target.replace(spark.range(5), "t")
+    before = target.read("t")
+    assert target.replace(spark.range(100, 107), "t") == 7
+    assert _rows(target.read("t")) == [(i,) for i in range(100, 107)]
+    # a reader resolved before the swap keeps its consistent snapshot of the old version
+    assert before.count() == 5
