@@ -17,13 +17,20 @@ micro-batch, in ``foreachBatch``:
 The mart is the sum of the increments, with the average formed at the end.
 Rerunning a batch replaces its own partitions, so a restart never counts
 twice.
+
+All state is partitioned by ``bucket`` (a hash of ``order_id``) as well as
+``batch_id``. Every join partner of a batch's rows shares their bucket, so a
+batch reads only the buckets its own rows touch: a semi join on the bucket,
+which Spark turns into dynamic partition pruning of the state scan. A small
+batch then costs a share of the state instead of all of it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructType
+from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
+                               StructType)
 
 from ledgerline.functions.expressions import REVENUE_TYPE, decimal_ratio, join_null_safe
 from ledgerline.operators.sales import MART_COLUMNS, sales_lines, sort_mart
@@ -32,6 +39,9 @@ from ledgerline.streaming.sources import read_or_empty, state_path, write_batch_
 
 GROUP = ["product_name", "month"]
 
+# Hash buckets of order_id for the state; a batch reads the buckets it touches.
+DEFAULT_BUCKETS = 64
+
 
 def tagged_union(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One stream carrying both inputs: ``kind`` plus an ``order`` or ``line`` struct."""
@@ -50,41 +60,65 @@ def _with_batch(df: DataFrame, batch_id: int) -> DataFrame:
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
+def order_bucket(order_id, buckets: int):
+    """The state bucket of an order id, taken on the staged (bigint) id."""
+    return F.pmod(F.xxhash64(order_id.cast("bigint")), F.lit(buckets)).cast("int")
+
+
+def _write_state(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows under (bucket, batch_id), one file per bucket."""
+    write_batch_partition(_with_batch(df, batch_id).repartition("bucket"), path,
+                          ["bucket", "batch_id"])
+
+
+def _in_buckets(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """The state rows whose bucket also holds one of ``rows``."""
+    return state.join(rows.select("bucket").distinct(), "bucket", "left_semi")
+
+
 def apply_batch(batch: DataFrame, batch_id: int, state: str, products: DataFrame,
-                order_schema: StructType, line_schema: StructType) -> None:
+                order_schema: StructType, line_schema: StructType,
+                buckets: int = DEFAULT_BUCKETS) -> None:
     """Fold one micro-batch of orders and lines into the mart's increments."""
     spark = batch.sparkSession
     orders_path, lines_path = state_path(state, "orders"), state_path(state, "lines")
     batch = batch.persist()
     new_orders = batch.where(F.col("kind") == "order").select("order.*")
     new_lines = batch.where(F.col("kind") == "line").select("line.*")
-    write_batch_partition(_with_batch(new_orders, batch_id), orders_path, ["batch_id"])
-    write_batch_partition(_with_batch(new_lines, batch_id), lines_path, ["batch_id"])
+    _write_state(new_orders.withColumn("bucket", order_bucket(F.col("order_id"), buckets)),
+                 orders_path, batch_id)
+    _write_state(new_lines.withColumn("bucket", order_bucket(F.col("order_id"), buckets)),
+                 lines_path, batch_id)
     batch.unpersist()
 
-    seen_orders = read_or_empty(spark, orders_path, _plus_batch(order_schema))
-    seen_lines = read_or_empty(spark, lines_path, _plus_batch(line_schema))
+    seen_orders = read_or_empty(spark, orders_path, _plus_state_columns(order_schema))
+    seen_lines = read_or_empty(spark, lines_path, _plus_state_columns(line_schema))
     current = F.col("batch_id") == F.lit(batch_id)
-    orders_so_far = seen_orders.where(F.col("batch_id") <= F.lit(batch_id)).drop("batch_id")
-    lines_before = seen_lines.where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
-    lines_now = seen_lines.where(current).drop("batch_id")
-    orders_now = seen_orders.where(current).drop("batch_id")
+    lines_now = seen_lines.where(current)
+    orders_now = seen_orders.where(current)
+    orders_so_far = _in_buckets(seen_orders.where(F.col("batch_id") <= F.lit(batch_id)),
+                                lines_now)
+    lines_before = _in_buckets(seen_lines.where(F.col("batch_id") < F.lit(batch_id)),
+                               orders_now)
     catalogue = stg_products(products)
     pairs = sales_lines(stg_order_items(lines_now), stg_orders(orders_so_far), catalogue) \
         .unionByName(sales_lines(stg_order_items(lines_before), stg_orders(orders_now),
                                  catalogue))
-    pairs = pairs.select(*GROUP, "order_id", "price_usd").persist()
+    pairs = pairs.select(*GROUP, "order_id", "price_usd",
+                         order_bucket(F.col("order_id"), buckets).alias("bucket")).persist()
     try:
         revenue = pairs.groupBy(*GROUP).agg(
             F.sum("price_usd").alias("revenue"),
             F.count("price_usd").alias("priced_lines"))
         keys_path = state_path(state, "group_orders")
-        keys_schema = pairs.select(*GROUP, "order_id").schema.add("batch_id", LongType())
-        earlier_keys = read_or_empty(spark, keys_path, keys_schema) \
-            .where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
-        new_keys = join_null_safe(pairs.select(*GROUP, "order_id").distinct(), earlier_keys,
-                                  GROUP + ["order_id"], "left_anti")
-        write_batch_partition(_with_batch(new_keys, batch_id), keys_path, ["batch_id"])
+        key_columns = GROUP + ["order_id", "bucket"]
+        keys_schema = pairs.select(*key_columns).schema.add("batch_id", LongType())
+        earlier_keys = _in_buckets(
+            read_or_empty(spark, keys_path, keys_schema)
+            .where(F.col("batch_id") < F.lit(batch_id)), pairs).drop("batch_id")
+        new_keys = join_null_safe(pairs.select(*key_columns).distinct(), earlier_keys,
+                                  key_columns, "left_anti")
+        _write_state(new_keys, keys_path, batch_id)
         key_counts = new_keys.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("new_orders"))
         deltas = _group_increments(revenue, key_counts)
         write_batch_partition(_with_batch(deltas, batch_id), state_path(state, "deltas"),
@@ -93,8 +127,8 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str, products: DataFrame
         pairs.unpersist()
 
 
-def _plus_batch(schema: StructType) -> StructType:
-    return StructType(schema.fields).add("batch_id", LongType())
+def _plus_state_columns(schema: StructType) -> StructType:
+    return StructType(schema.fields).add("bucket", IntegerType()).add("batch_id", LongType())
 
 
 def _group_increments(revenue: DataFrame, key_counts: DataFrame) -> DataFrame:
@@ -114,13 +148,17 @@ def _group_increments(revenue: DataFrame, key_counts: DataFrame) -> DataFrame:
 
 
 def start(orders: DataFrame, items: DataFrame, products: DataFrame, state: str,
-          checkpoint: str, available_now: bool = True):
-    """Start maintaining the mart from an order stream and a line stream."""
+          checkpoint: str, available_now: bool = True, buckets: int = DEFAULT_BUCKETS):
+    """Start maintaining the mart from an order stream and a line stream.
+
+    ``buckets`` is fixed for the life of a state folder; size it so a typical
+    micro-batch touches a small share of the buckets.
+    """
     order_schema, line_schema = orders.schema, items.schema
     writer = tagged_union(orders, items).writeStream \
         .option("checkpointLocation", checkpoint) \
         .foreachBatch(lambda df, batch_id: apply_batch(
-            df, batch_id, state, products, order_schema, line_schema))
+            df, batch_id, state, products, order_schema, line_schema, buckets))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

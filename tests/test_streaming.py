@@ -98,3 +98,30 @@ def test_upsert_keeps_newest_version_per_order(spark, scratch):
     current = {r.order_id: r.price_usd
                for r in order_upsert.current_orders(spark, state, first.schema).collect()}
     assert current == {1: 12.5, 2: 5.0}
+
+
+def test_streaming_mart_batch_reads_only_its_buckets(spark, sf0001, scratch):
+    orders = spark.read.parquet(os.path.join(sf0001, "store_orders.parquet"))
+    items = spark.read.parquet(os.path.join(sf0001, "order_items.parquet"))
+    products = spark.read.parquet(os.path.join(sf0001, "products.parquet"))
+    state = os.path.join(scratch, "state")
+    tagged = monthly_sales.tagged_union(orders, items)
+    one_order = items.where(F.col("order_id").isNotNull()).agg(F.min("order_id")).first()[0]
+    is_line = F.col("kind") == "line"
+    late_lines = is_line & (F.col("line.order_id") == one_order)
+    monthly_sales.apply_batch(tagged.where(~late_lines), 0, state, products,
+                              orders.schema, items.schema, buckets=16)
+    monthly_sales.apply_batch(tagged.where(late_lines), 1, state, products,
+                              orders.schema, items.schema, buckets=16)
+    want = sales.monthly_sales_summary(staging.stg_order_items(items),
+                                       staging.stg_orders(orders), staging.stg_products(products))
+    assert _bag(monthly_sales.current_mart(spark, state)) == _bag(want)
+    # the second batch's order lookup scans only the buckets of its own lines
+    schema = monthly_sales._plus_state_columns(orders.schema)
+    seen = spark.read.schema(schema).parquet(os.path.join(state, "orders"))
+    lines = spark.read.schema(monthly_sales._plus_state_columns(items.schema)) \
+        .parquet(os.path.join(state, "lines")).where(F.col("batch_id") == 1)
+    looked_up = monthly_sales._in_buckets(seen, lines)
+    plan = looked_up._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression(bucket" in plan
+    assert looked_up.select("bucket").distinct().count() == 1
