@@ -224,11 +224,13 @@ def orphan_counts(child: DataFrame, child_col: str, parent: DataFrame,
     per_value = child.groupBy(F.col(quote(child_col)).alias("ref")) \
         .agg(F.count(F.lit(1)).alias("n"))
     keys = parent.select(F.col(quote(parent_col)).alias("ref")).where(F.col("ref").isNotNull())
-    missing = per_value.where(F.col("ref").isNotNull()).join(keys, "ref", "left_anti")
-    orphans = missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphans"))
+    missing = per_value.where(F.col("ref").isNotNull()).join(keys, "ref", "left_anti") \
+        .select(F.col("n").alias("orphan_n"), F.lit(0).cast("bigint").alias("null_n"))
     nulls = per_value.where(F.col("ref").isNull()) \
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("null_refs"))
-    return orphans.crossJoin(nulls)
+        .select(F.lit(0).cast("bigint").alias("orphan_n"), F.col("n").alias("null_n"))
+    return missing.unionByName(nulls).agg(
+        F.coalesce(F.sum("orphan_n"), F.lit(0)).cast("bigint").alias("orphans"),
+        F.coalesce(F.sum("null_n"), F.lit(0)).cast("bigint").alias("null_refs"))
 
 
 def orphan_references(tables: dict[str, DataFrame], links=None) -> DataFrame:

@@ -53,3 +53,9 @@ def test_product_month_filter_reaches_the_scans(spark, sf001):
     assert "LessThan(created_at,2024-07-01T00:00)" in plan
     assert "EqualTo(product_name,Woolly Bear Plush)" in plan
     assert not any(node in plan for node in PYTHON_NODES + PAIRWISE_NODES)
+
+
+def test_orphan_counts_form_no_pairwise_join(spark, sf001):
+    plan = _plan(jobs.orphan_references(spark, sf001))
+    assert "LeftAnti" in plan
+    assert not any(node in plan for node in PYTHON_NODES + PAIRWISE_NODES)
