@@ -8,7 +8,6 @@ executor or a restarted driver finds them again.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,19 +55,18 @@ def use_checkpoint_root(spark: SparkSession, folder: str) -> str:
 
 
 def require_checkpoint_root(spark: SparkSession) -> str:
-    """The checkpoint folder; a single-machine session without one gets a fresh one.
+    """The checkpoint folder; a session without one gets a folder in its warehouse.
 
-    On a cluster (any master other than ``local``) a missing setting is an
-    error: a machine-local folder would not survive a lost executor.
+    All machines of a cluster share the warehouse, so files there survive a lost
+    executor, too.
     """
     root = checkpoint_root(spark)
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running")
-    return use_checkpoint_root(spark, tempfile.mkdtemp(prefix="ledgerline-"))
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        use_checkpoint_root(spark, root)
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
