@@ -89,7 +89,7 @@ def likeness(left: str, right: str) -> float:
     """0 for unrelated and 1 for equal fingerprints.
 
     Each filter of the shorter fingerprint counts with its best match in the
-    other. Two empty texts are alike; an empty one is unlike any other.
+    other, in proportion to the bits that it has set. Two empty texts are alike; an empty one is unlike any other.
     """
     if left == right:
         return 1.0
@@ -99,9 +99,9 @@ def likeness(left: str, right: str) -> float:
             for x in sorted((left, right), key=lambda x: (len(x), x)))
     sizes_a, sizes_b = a.sum(axis=1)[:, None], b.sum(axis=1)[None, :]
     common, chance = a @ b.T, sizes_a * sizes_b / FILTER_BITS
-    share = (common - chance) / np.maximum(np.minimum(sizes_a, sizes_b) - chance, 1)
+    share = (common - chance) / np.maximum(np.sqrt(sizes_a * sizes_b) - chance, 1)
     best = np.clip(share, 0, 1).max(axis=1)
-    return float(np.where(best >= CUTOFF, best, 0).mean())
+    return float(min(1.0, np.average(np.where(best >= CUTOFF, best, 0), weights=sizes_a[:, 0])))
 
 
 def _fingerprints(texts: pd.Series) -> pd.Series:
@@ -127,7 +127,7 @@ def _with_next(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame,
                        F.col(id_col).cast("double").alias("place"))
     count = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = rows.approxQuantile("place", [i / count for i in range(1, count)], 0.25 / count)
-    cut = Bucketizer(splits=[-float("inf"), *sorted(set(bounds)), float("inf")], inputCol="place", outputCol="range", handleInvalid="keep")
+    cut = Bucketizer(splits=[-float("inf"), *sorted(set(bounds or [0.0])), float("inf")], inputCol="place", outputCol="range", handleInvalid="keep")
     rows = (cut.transform(rows).withColumn("key", F.xxhash64("text"))
             .select("id", "key", "text", F.when(F.col("place").isNull(), -1).otherwise(F.col("range")).cast("int").alias("bucket")))
     # One row for each bucket from here on.

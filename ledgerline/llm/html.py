@@ -41,12 +41,16 @@ DEPTH = 60  # deeper blocks share the slot of their ancestor at this depth
 
 
 class _Page(HTMLParser):
-    """The text blocks of a page: (path of labels, text, whether left out, whether in the article)."""
+    """The text blocks of a page, without those left out: (path, text, whether in the article).
+
+    A path holds (label, number) of each block element above, by a number for each element.
+    """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool, bool]] = []  # tag, label, left out, in the article
-        self.blocks: list[tuple[tuple[str, ...], str, bool, bool]] = []
+        self.stack: list[tuple[str, tuple[str, int], bool, bool]] = []  # tag, label and number, left out, in the article
+        self.blocks: list[tuple[tuple[tuple[str, int], ...], str, bool]] = []
+        self.elements = 0
         self.text: list[str] = []
         self.feed(html)
         self.close()
@@ -55,7 +59,7 @@ class _Page(HTMLParser):
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
             path = tuple(label for tag, label, *_ in self.stack if tag in BLOCKS)[:DEPTH]
-            self.blocks.append((path, text, *(self.stack[-1][2:] if self.stack else (False, False))))
+            self.blocks.append((path, text, bool(self.stack) and self.stack[-1][3]))
         self.text = []
 
     def pop(self, size: int) -> None:
@@ -92,8 +96,8 @@ class _Page(HTMLParser):
                or re.search(r"display\s*:\s*none", attrs.get("style", "")) is not None
                or not above_main and (tag == "header" or "header" in names)  # an article's own header has its title
                or tag not in ("html", "body") and bool(names & NAMES))
-        label = " ".join([tag, *sorted(names)])
-        self.stack.append((tag, label, above_out or out, above_main or tag in MAIN or attrs.get("role") == "main"))
+        self.elements += 1
+        self.stack.append((tag, (" ".join([tag, *sorted(names)]), self.elements), above_out or out, above_main or tag in MAIN or attrs.get("role") == "main"))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -109,21 +113,33 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data):
-        self.text.append(data)
+        if not self.stack or not self.stack[-1][2]:
+            self.text.append(data)
 
 
 def _tree(blocks: list) -> tuple[list, list[tuple[int, ...]]]:
     """The tree of labels, [label, children], with runs of equal siblings as one node; and each block's node."""
-    root, places = ["", []], []
+    root, above = ["", [], 0], []
+    numbers: dict[int, list] = {}
     for path, *_ in blocks:
-        node, place = root, ()
-        for label in path:
-            if not node[1] or node[1][-1][0] != label:
-                node[1].append([label, []])
-            place += (len(node[1]) - 1,)
-            node = node[1][-1]
-        places.append(place)
-    return root, places
+        nodes = [root]
+        for label, number in path:
+            if number not in numbers:
+                numbers[number] = [label, [], 0]
+                nodes[-1][1].append(numbers[number])
+            nodes.append(numbers[number])
+        above.append(nodes[1:])
+
+    def fold(node: list) -> list:
+        kids: list = []
+        for child in node[1]:
+            kid = fold(child)
+            if not kids or kids[-1] != kid:
+                kids.append(kid)
+            child[2] = len(kids) - 1
+        return [node[0], kids]
+
+    return fold(root), [tuple(place for *_, place in nodes) for nodes in above]
 
 
 def match_trees(left: list, right: list) -> dict[tuple[int, ...], tuple[int, ...]]:
@@ -207,10 +223,9 @@ def _slot_texts(batches):
 def main_text(blocks: list, slots: list[str | None], template: set[str]) -> str:
     """The blocks of the article, one a line.
 
-    Pages that mark their article have it there; others have it in what is
-    neither template nor left out by name.
+    Pages that mark their article have it there; others have it in what isn't template.
     """
-    kept = [(text, inside) for (_, text, out, inside), slot in zip(blocks, slots) if not out and slot not in template]
+    kept = [(text, inside) for (_, text, inside), slot in zip(blocks, slots) if slot not in template]
     marked = any(inside for _, inside in kept)
     return "\n".join(text for text, inside in kept if inside or not marked)
 

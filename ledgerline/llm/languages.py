@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 SLOTS = 1 << 16  # trigrams share this many counts
 SWITCH = 8.0  # penalty, in natural log units
+EVIDENCE = 12.0  # most that one word's letters can tell against a language; less than two switches
 FOREIGN = 30.0  # penalty of a word in a script that the language doesn't use
 SLICE_CHARS = 2 << 20
 
@@ -155,7 +156,8 @@ def _labeller(shared):
             slots, in_letters, scripts, starts, ends, offsets, firsts = _words(texts, model["letters"])
             preds, scores, spans = ["und"] * len(texts), [0.0] * len(texts), [[] for _ in texts]
             if len(starts) and langs:
-                scored = np.add.reduceat(model["scores"][slots], in_letters[:-1], axis=0) + model["scripts"][scripts]
+                scored = np.add.reduceat(model["scores"][slots], in_letters[:-1], axis=0)
+                scored = np.maximum(scored, scored.max(axis=1, keepdims=True) - EVIDENCE) + model["scripts"][scripts]
                 labels = _viterbi(scored, firsts)
                 sizes = np.diff(in_letters)
                 for i, (a, b) in enumerate(zip(firsts[:-1], firsts[1:])):

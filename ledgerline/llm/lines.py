@@ -116,8 +116,10 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80,
     kept = placed.groupBy("leader").agg(F.min("first").alias("kept"))
     kept = stored(placed.join(kept, "leader").select("item", "kept"), "kept_lines")
     gone = (lines.select("id", "text_key", "number", "item").join(kept, "item").where(~place.eqNullSafe(F.col("kept")))
-            .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("number").alias("_gone")))
-    rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    return (docs.join(gone, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_key")), "left")
-            .select(*[F.when(F.col("_gone").isNull(), docs[c]).otherwise(rest).alias(c) if c == text_col else docs[c] for c in docs.columns],
-                    F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines")))
+            .groupBy(F.col("id").alias("gone_id"), F.col("text_key").alias("gone_key")).agg(F.collect_set("number").alias("gone")))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
+    text = F.col("row")[text_col]
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
+    return (rows.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("text_key") == F.col("gone_key")), "left")
+            .select(*[F.when(F.col("gone").isNull(), text).otherwise(rest).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns],
+                    F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines")))

@@ -76,14 +76,13 @@ def sample_to_targets(docs: DataFrame, dimensions: dict[str, Column], power: flo
     seed alone: repeated rows are kept or dropped together. Documents without
     words carry no tokens; they follow the rate of their cell, or 0.
     """
-    names = [f"_d{i}" for i in range(len(dimensions))]
-    cells = (docs.select(*[column.alias(name) for name, column in zip(names, dimensions.values())], word_count(F.col(text_col)).alias("tokens"))
-             .groupBy(*names).agg(F.sum("tokens").alias("tokens")))
-    cells = stored(cells, "cells")
+    names = [f"d{i}" for i in range(len(dimensions))]
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *[column.alias(name) for name, column in zip(names, dimensions.values())])
+    cells = stored(rows.groupBy(*names).agg(F.sum(word_count(F.col("row")[text_col])).alias("tokens")), "cells")
     fitted = fit_cells(cells, {name: flattened_shares(cells, name, power) for name in names})
     rates = fitted.select(*[F.col(name).alias(f"{name}_") for name in names],
-                          F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens") * share).otherwise(0.0).alias("_rate"))
-    same = reduce(Column.__and__, [column.eqNullSafe(F.col(f"{name}_")) for name, column in zip(names, dimensions.values())])
-    draw = F.pmod(F.xxhash64(F.lit(seed), id_col, text_col), F.lit(1 << 53)) / float(1 << 53)
-    return (docs.join(rates, same).where(draw < F.col("_rate"))
-            .select(*docs.columns, F.greatest("_rate", F.lit(1.0)).alias("sample_weight")))
+                          F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens") * share).otherwise(0.0).alias("rate"))
+    same = reduce(Column.__and__, [F.col(name).eqNullSafe(F.col(f"{name}_")) for name in names])
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("row")[id_col], F.col("row")[text_col]), F.lit(1 << 53)) / float(1 << 53)
+    return (rows.join(rates, same).where(draw < F.col("rate"))
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns], F.greatest("rate", F.lit(1.0)).alias("sample_weight")))

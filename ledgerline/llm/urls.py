@@ -48,7 +48,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     listed = (rules.where("host is not null and path is not null and verdict is not null")
               .select("host", "path", "verdict", _digest(F.col("host"), F.col("path")).alias("rule_digest")))
     # A path can only match at the lengths that rules have.
-    lengths = listed.agg(F.collect_set(F.length("path")).alias("lengths"))
+    lengths = listed.agg(F.collect_set(F.length("path"))).scalar()
 
     rows = (pages.groupBy(F.col(id_col).alias("id"), F.col(url_col).alias("url")).agg(F.count("*").alias("copies"))
             .select("id", "copies", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -57,8 +57,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     prefixes = F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n))
     expressions = F.flatten(F.transform(suffixes, lambda h: F.transform(prefixes, lambda p: _digest(h, p))))
-    wanted = (rows.crossJoin(F.broadcast(lengths))  # one row
-              .select("id", "copies", "host", "path", F.explode_outer(expressions).alias("digest")))
+    wanted = rows.withColumn("lengths", lengths).select("id", "copies", "host", "path", F.explode_outer(expressions).alias("digest"))
 
     short = f"left({{}}, {PREFIX_DIGITS})"
     hits = (wanted.withColumn("short", F.expr(short.format("digest"))).alias("w")
