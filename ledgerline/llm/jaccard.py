@@ -2,7 +2,7 @@
 
 Each document becomes a set of n-gram hashes. Documents meet in tiles: a tile
 is a band of set sizes and three minima of the set under random orders, so
-only sets of like size and content share one. Inside a tile, 512-bit maps of
+only sets of like size and content share one. Inside a tile, 1024-bit maps of
 the sets bound their overlap from above: every bit in which two maps differ
 stands for at least one n-gram that only one set has. Pairs that pass are
 compared exactly on their sorted arrays.
@@ -24,7 +24,7 @@ from ledgerline.llm.linking import linked_groups
 from ledgerline.llm.storage import stored
 
 MINIMA = 3
-BITS = 512
+BITS = 1024
 MISS = 1e-8
 
 _SIGNED = "item long, n_shingles long, tiles array<long>, bits array<long>"
@@ -66,7 +66,7 @@ def _signer(words: int, percent: int):
                 for i, row in zip(full, key):
                     size = int(sizes[i])
                     names[i] = _name(sets[i])
-                    bits[i, sets[i] >> np.uint64(55)] = True
+                    bits[i, sets[i] >> np.uint64(65 - BITS.bit_length())] = True
                     band, top = size.bit_length(), (size * 100 // percent).bit_length()
                     tiles[i] = np.concatenate([arrays.mix(row + np.uint64(b)) for b in range(band, top + 1)]).view(np.int64)
             maps = np.packbits(bits, axis=1).view(np.int64)

@@ -2,10 +2,10 @@
 
 Candidates come as ``tiles``: items that may be similar share a tile. Large
 groups of similar items must not turn into all their pairs, so the work has
-two steps. First each item is compared with the lowest item it shares a tile
-with. Then only items that are still in different groups are compared with each
-other, within tiles, with a cheap bound inside the join. Groups come out as
-if all pairs of each tile had been compared.
+two steps. First all items of a large tile are compared with a few of them,
+the pivots. Then only items that are still in different groups are compared with
+each other, within tiles, with a cheap bound inside the join. Groups come out
+as if all pairs of each tile had been compared.
 """
 
 from __future__ import annotations
@@ -20,6 +20,13 @@ from ledgerline.llm.storage import stored
 #: Items of a tile that one task compares with the whole tile.
 SHARE = 2000
 
+#: Tiles with more items than this are large.
+LARGE = 16
+
+#: Items of each large tile that all its items are compared with at a turn.
+PIVOTS = 8
+TURNS = 2
+
 
 def connected_groups(edges: DataFrame) -> DataFrame:
     """(item, leader) for the items of ``edges`` (a, b); the leader is the lowest one.
@@ -58,33 +65,46 @@ def linked_groups(tiles: DataFrame, traits: DataFrame, may_link: Callable[[str,
                   verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(item, leader) of the items that links connect, without the leaders themselves.
 
-    ``tiles`` has (tile, item) and is stored; ``traits`` has one row for each
-    item with the columns that ``may_link`` reads from structs of two names: it
-    must hold for every real link. ``verify`` keeps the true links of (a, b).
+    ``tiles`` has (tile, item) with 64-bit hashes as items; ``traits`` has one row
+    for each item with the columns that ``may_link`` reads from structs of two
+    names: it must hold for every real link. ``verify`` keeps the true links of
+    (a, b).
     """
-    spans = (tiles.groupBy("tile").agg(F.min("item").alias("first"), F.max("item").alias("last"))
-             .where("first <> last").select("tile", "first"))
-    members = stored(tiles.join(spans, "tile").distinct(), "tiles")
-    pairs = members.groupBy(F.col("item").alias("b")).agg(F.min("first").alias("a")).where("a <> b")
+    shared = tiles.groupBy("tile").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(tiles.join(shared, "tile"), "tiles")
 
     def bounded(pairs: DataFrame) -> DataFrame:
         left = traits.select(F.col("item").alias("a"), F.struct(*traits.columns).alias("l"))
         right = traits.select(F.col("item").alias("b"), F.struct(*traits.columns).alias("r"))
         return pairs.join(left, "a").join(right, "b").where(may_link("l", "r")).select("a", "b")
 
-    links = stored(verify(stored(bounded(pairs), "pairs")), "links")
-    groups = connected_groups(links)
-
-    # What shares a tile but no group yet.
-    placed = (members.join(groups, "item", "left")
-              .withColumn("leader", F.coalesce("leader", "item")))
-    split = (placed.groupBy("tile").agg(F.min("leader").alias("low"), F.max("leader").alias("high"), F.count("*").alias("n"))
-             .where("low <> high").select("tile", F.ceil(F.col("n") / SHARE).cast("int").alias("shares")))
-    open_tiles = stored(placed.join(split, "tile").join(traits, "item"), "tiles")
-    left = open_tiles.select("tile", F.expr("pmod(xxhash64(item), shares)").cast("int").alias("share"),
-                             F.struct("leader", *traits.columns).alias("l"))
-    right = open_tiles.select("tile", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
-                              F.struct("leader", *traits.columns).alias("r"))
+    def still_open(members: DataFrame, groups: DataFrame) -> DataFrame:
+        """The tiles whose items are in more than one group."""
+        placed = members.join(groups, "item", "left").withColumn("leader", F.coalesce("leader", "item"))
+        split = placed.groupBy("tile").agg(F.min("leader").alias("low"), F.max("leader").alias("high")).where("low <> high").select("tile")
+        return placed.join(split, "tile")
+
+    links = groups = None
+    large = members.where(F.col("n") > LARGE)
+    for turn in range(TURNS):
+        # XOR with a number reorders hashes, so each number gives a tile another lowest item.
+        orders = [((turn * PIVOTS + i) * 0x9E3779B97F4A7C15 + (i << 61)) % (1 << 64) - (1 << 63) for i in range(PIVOTS)]
+        pivots = large.groupBy("tile").agg(*[F.min(F.col("item").bitwiseXOR(F.lit(n))).alias(f"p{i}") for i, n in enumerate(orders)])
+        pivots = pivots.select("tile", F.array_distinct(F.array(*[F.col(f"p{i}").bitwiseXOR(F.lit(n)) for i, n in enumerate(orders)])).alias("pivots"))
+        pairs = (large.join(pivots, "tile").select("item", F.explode("pivots").alias("pivot")).where("item <> pivot")
+                 .select(F.least("item", "pivot").alias("a"), F.greatest("item", "pivot").alias("b")).distinct())
+        found = verify(stored(bounded(pairs), "pairs"))
+        links = stored(found if links is None else links.unionAll(found), "links")
+        groups = connected_groups(links)
+        if turn + 1 < TURNS:
+            large = stored(still_open(large.drop("leader"), groups), "tiles")
+
+    # All pairs of what shares a tile but no group yet.
+    rows = stored(still_open(members, groups).withColumn("shares", F.ceil(F.col("n") / SHARE).cast("int")).join(traits, "item"), "tiles")
+    left = rows.select("tile", F.expr("pmod(xxhash64(item), shares)").cast("int").alias("share"),
+                       F.struct("leader", *traits.columns).alias("l"))
+    right = rows.select("tile", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
+                        F.struct("leader", *traits.columns).alias("r"))
     rest = (left.join(right, ["tile", "share"])
             .where((F.col("l.item") < F.col("r.item")) & (F.col("l.leader") != F.col("r.leader")) & may_link("l", "r"))
             .select(F.col("l.item").alias("a"), F.col("r.item").alias("b")).distinct())
