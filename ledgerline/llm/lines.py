@@ -3,8 +3,8 @@
 Lines are compared as word sequences, A-Z in lower case and without
 punctuation. Distinct lines get a SimHash. By the pigeonhole principle, two
 SimHashes that differ in at most three bits agree in two of five blocks, so
-lines that agree in two blocks are compared by the edit distance of their
-words. Of each group of linked lines the first occurrence stays.
+lines meet there. Those whose SimHashes differ in few bits as a whole are
+compared by the edit distance of their words. Of each group of linked lines the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -21,14 +21,25 @@ from ledgerline.llm.linking import linked_groups
 from ledgerline.llm.storage import stored
 
 BLOCKS = (13, 13, 13, 13, 12)  # bits
+HEAVY = 12  # bytes from which a word has the full weight
+APART = 16  # most bits in which the SimHashes of compared lines differ
 
 
-def _simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The bits that most words of each line have set."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-    sizes = np.diff(np.append(starts, len(words)))
-    return np.packbits(2 * ones > sizes[:, None], axis=1).view(np.uint64)[:, 0]
+def _simhashes(words: np.ndarray, sizes: np.ndarray, line_of: np.ndarray) -> np.ndarray:
+    """The bits that the words of each line have set by weight.
+
+    Every word counts once. Long words weigh more, as short ones are common to
+    lines that have nothing else in common.
+    """
+    order = np.lexsort((words, line_of))
+    words, line_of = words[order], line_of[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line_of[1:] != line_of[:-1])
+    weights = np.minimum(sizes[order][new], HEAVY).astype(np.int32) ** 2
+    starts = np.flatnonzero(np.diff(line_of[new], prepend=-1))
+    bits = np.unpackbits(words[new].view(np.uint8).reshape(-1, 8), axis=1)
+    ones = np.add.reduceat(bits * weights[:, None], starts, axis=0)
+    return np.packbits(2 * ones > np.add.reduceat(weights, starts)[:, None], axis=1).view(np.uint64)[:, 0]
 
 
 def _line_finder(min_words: int):
@@ -56,13 +67,14 @@ def _line_finder(min_words: int):
             inside = np.repeat(first - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
             kept, at = words.hashes[inside], np.concatenate([[0], np.cumsum(sizes)[:-1]])
             place = (np.arange(len(kept)) - np.repeat(at, sizes)).astype(np.uint64)
+            hashes = _simhashes(kept, (words.ends - words.starts)[inside], np.repeat(np.arange(len(at)), sizes))
             names = arrays.mix(np.add.reduceat(arrays.mix(kept + place * np.uint64(0x9E3779B97F4A7C15)), at))
             codes = (0x4E00 + kept % np.uint64(20000)).astype("<u2").tobytes().decode("utf-16-le")
             coded = [codes[a:a + n] for a, n in zip(at, sizes)]
             rows = batch.select(["id", "text_key"]).take(pa.array(text_of[long]))
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array(number[long], pa.int32()), pa.array(names.view(np.int64)),
-                 pa.array(_simhashes(kept, at).view(np.int64)), pa.array(coded)],
+                 pa.array(hashes.view(np.int64)), pa.array(coded)],
                 ["id", "text_key", "number", "item", "simhash", "coded"])
 
     return find
@@ -98,7 +110,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80,
     items = stored(lines.groupBy("item").agg(F.min(place).alias("first"), F.min("simhash").alias("simhash")), "items")
 
     def may_link(left: str, right: str) -> Column:
-        return F.lit(True)
+        return F.expr(f"bit_count({left}.simhash ^ {right}.simhash) <= {APART}")
 
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
