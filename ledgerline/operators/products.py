@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.expressions import REVENUE_TYPE, cast_money, join_null_safe
-from ledgerline.operators.sales import aggregate_mart, sales_lines
+from ledgerline.functions.expressions import REVENUE_TYPE, cast_money
+from ledgerline.operators.sales import sales_lines
 from ledgerline.operators.staging import STG_ORDER_ITEMS_SQL, STG_ORDERS_SQL, STG_PRODUCTS_SQL
 
 MICROS_PER_DAY = 86_400_000_000
@@ -73,17 +73,16 @@ def refund_adjusted_sales(stg_items: DataFrame, stg_orders: DataFrame,
                           stg_products: DataFrame, refunds: DataFrame) -> DataFrame:
     """The mart's revenue per (product name, order month) less refunds on its lines.
 
-    A refund counts once per group: lines are first reduced to distinct
-    ``(product_name, month, order_item_id)``, then joined to distinct refunds.
+    A refund counts once per group: the group's lines are first summed by
+    ``order_item_id``, and each sum meets the line's distinct refunds.
     """
-    lines = sales_lines(stg_items, stg_orders, stg_products)
-    revenue = aggregate_mart(lines).select("product_name", "month", "revenue_usd")
-    group_lines = lines.select("product_name", "month", "order_item_id").distinct()
-    refunded = group_lines.join(
-        distinct_refunds(refunds).select("order_item_id", "refund_usd"),
-        "order_item_id", "inner"
-    ).groupBy("product_name", "month").agg(F.sum("refund_usd").alias("refunds_usd"))
-    joined = join_null_safe(revenue, refunded, ["product_name", "month"])
+    per_line = sales_lines(stg_items, stg_orders, stg_products) \
+        .groupBy("product_name", "month", "order_item_id").agg(F.sum("price_usd").alias("revenue"))
+    per_refund = distinct_refunds(refunds).groupBy("order_item_id") \
+        .agg(F.sum("refund_usd").alias("refund"))
+    joined = per_line.join(per_refund, "order_item_id", "left").groupBy("product_name", "month").agg(
+        F.sum("revenue").cast(REVENUE_TYPE).alias("revenue_usd"),
+        F.sum("refund").alias("refunds_usd"))
     refunds_usd = F.coalesce(F.col("refunds_usd"), F.lit(0)).cast(REVENUE_TYPE)
     return joined.select(
         "product_name", "month", "revenue_usd", refunds_usd.alias("refunds_usd"),

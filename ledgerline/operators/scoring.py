@@ -10,8 +10,8 @@ The label is whether some order names the visit. Visits are split into a
 fitting share and a held-out share by a hash of the visit id, so the split
 is the same on every run and on every executor, whatever the partitioning.
 
-Everything runs in Spark ML: string indexing and one-hot encoding are
-distributed aggregations, and logistic regression fits by distributed
+Everything runs in Spark ML: features are hashed to a fixed width, so no list
+of their values is ever built, and logistic regression fits by distributed
 gradient aggregation (``treeAggregate``); only the fitted coefficients
 live on the driver. Every visit is scored.
 """
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from ledgerline.operators.traffic import device_key, ordering_sessions, session_
 CATEGORICAL = ["utm_source", "utm_campaign", "utm_content", "device_key", "landing_url",
                "hour", "weekday", "is_repeat"]
 HASH_BUCKETS = 10_000
+FEATURES = 1 << 14  # width of the hashed features, whatever the number of distinct pages
 FIT_SHARE = 0.7
 
 
@@ -64,21 +65,11 @@ def visit_features(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame)
 
 
 def conversion_pipeline(reg_param: float = 0.01) -> Pipeline:
-    """Index and one-hot encode the features, then fit a logistic regression.
-
-    One multi-column indexer learns every feature's values in a single pass.
-    """
-    indexer = StringIndexer(inputCols=CATEGORICAL,
-                            outputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL],
-                                outputCol="features")
+    """Hash the features, then fit a logistic regression."""
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="features", numFeatures=FEATURES)
     model = LogisticRegression(featuresCol="features", labelCol="label",
                                regParam=reg_param, maxIter=50)
-    return Pipeline(stages=[indexer, encoder, assembler, model])
+    return Pipeline(stages=[hasher, model])
 
 
 def fit_conversion_model(features: DataFrame) -> PipelineModel:

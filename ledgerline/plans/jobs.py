@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import quality, sales, staging
-from ledgerline.session import run_folder
+from ledgerline.session import require_checkpoint_root
 from ledgerline.sources.raw import STORE_TABLES, RawLayer
-from ledgerline.sources.sinks import publish_table
+from ledgerline.sources.sinks import CatalogTarget
 
 DEFAULT_PRODUCT = "Woolly Bear Plush"
 DEFAULT_MONTH = "2024-06"
@@ -38,9 +38,11 @@ def mart(spark: SparkSession, raw_dir: str, ratio: str = "decimal") -> DataFrame
 
 
 def stored_mart(spark: SparkSession, raw_dir: str, ratio: str = "decimal") -> DataFrame:
-    """Build the mart and store it as a Parquet table; return the stored copy."""
-    path = run_folder(spark, "monthly_sales_summary")
-    return publish_table(mart(spark, raw_dir, ratio), path)
+    """Store the mart as the table ``marts.monthly_sales_summary``, replacing the previous one."""
+    target = CatalogTarget(spark, "marts", f"{require_checkpoint_root(spark).rstrip('/')}/ledgerline/marts")
+    target.replace(sales.aggregate_mart(sales.sales_lines(*staged_views(spark, raw_dir)), ratio),
+                   "monthly_sales_summary")
+    return target.read("monthly_sales_summary")
 
 
 # --- the flagship mart and its reports -------------------------------------

@@ -19,6 +19,7 @@ driver; the rows themselves never pass through it.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.quality import require_conformance, schema_conformance
 from ledgerline.operators.staging import (
     ORDER_COLUMNS,
     ORDER_ITEM_COLUMNS,
@@ -40,7 +42,9 @@ from ledgerline.sources.catalog import (
     scan_columns,
 )
 from ledgerline.sources.raw import STORE_TABLES, table_path
-from ledgerline.sources.sinks import CatalogTarget, fold_identifiers, folded_target
+from ledgerline.sources.sinks import CatalogTarget, Target, fold_identifiers, folded_target
+
+log = logging.getLogger(__name__)
 
 # The manifest load: source table and the columns it copies, in load order.
 MANIFEST = [
@@ -103,7 +107,7 @@ def load_report(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, read: Callable[[str], DataFrame],
-                tables: list[str], target: CatalogTarget,
+                tables: list[str], target: Target,
                 columns: dict[str, list[str]] | None = None) -> DataFrame:
     """Replace each target with its source, in order; stop at the first failure.
 
@@ -121,15 +125,21 @@ def load_tables(spark: SparkSession, read: Callable[[str], DataFrame],
 
 
 def replicate_manifest(spark: SparkSession, read: Callable[[str], DataFrame],
-                       target: CatalogTarget, manifest=None) -> DataFrame:
-    """Copy the manifest tables' listed columns, replacing each target."""
-    manifest = manifest or MANIFEST
+                       target: Target, manifest=None) -> DataFrame:
+    """Copy the manifest tables' listed columns, replacing each target.
+
+    The standard manifest's schemas are checked first: a missing column or a
+    wrong type in any table stops the run before the first write.
+    """
+    if manifest is None:
+        manifest = MANIFEST
+        require_conformance(schema_conformance(spark, {t: read(t) for t, _ in manifest}))
     target.ensure()
     return load_tables(spark, read, [t for t, _ in manifest], target, dict(manifest))
 
 
 def replicate_schema(spark: SparkSession, source_namespace: str,
-                     target: CatalogTarget) -> DataFrame:
+                     target: Target) -> DataFrame:
     """Copy every base table of ``source_namespace`` whole, replacing each target."""
     target.ensure()
     tables = discover_tables(spark, source_namespace)
@@ -148,16 +158,17 @@ def warehouse_target(spark: SparkSession, database: str, schema: str,
 
 def replicate_isolated(spark: SparkSession, source_namespace: str, database: str,
                        schema: str, location: str, strict: bool = True,
-                       parallel: int = 4) -> DataFrame:
+                       parallel: int = 4, target: Target | None = None) -> DataFrame:
     """Copy every base table to ``DATABASE.SCHEMA.TABLE`` by empty-and-reload.
 
     Table and column names are upper-cased. A failing table is recorded
     (status ``failed``, its error) and the others still load; up to
     ``parallel`` tables are copied at once, each as its own Spark job. With
     ``strict`` the run raises :class:`ReplicationFailed` afterwards if any
-    table failed; otherwise the report is returned either way.
+    table failed; otherwise the report is returned either way. ``target`` puts
+    the copies elsewhere than in the catalog, such as in a database.
     """
-    target = warehouse_target(spark, database, schema, location)
+    target = target or warehouse_target(spark, database, schema, location)
     target.ensure()
     read = catalog_reader(spark, source_namespace)
 
@@ -167,7 +178,7 @@ def replicate_isolated(spark: SparkSession, source_namespace: str, database: str
             rows = target.truncate_load(fold_identifiers(read(table)), table.upper())
             return (table, name, "loaded", rows, None)
         except Exception as exc:
-            return (table, name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000])
+            return (table, name, "failed", None, f"{type(exc).__name__}: {exc}")
 
     tables = discover_tables(spark, source_namespace)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
@@ -190,7 +201,7 @@ def load_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def target_row_counts(spark: SparkSession, target: CatalogTarget,
+def target_row_counts(spark: SparkSession, target: Target,
                       tables: list[str]) -> DataFrame:
     """``(table_name, target_rows)`` per table; NULL where the target is absent.
 
@@ -213,7 +224,7 @@ def target_row_counts(spark: SparkSession, target: CatalogTarget,
 
 
 def reconcile_row_counts(spark: SparkSession, source_namespace: str,
-                         target: CatalogTarget) -> DataFrame:
+                         target: Target) -> DataFrame:
     """Copy the namespace, then confirm each table's target count against the report."""
     tables = discover_tables(spark, source_namespace)
     target.ensure()
@@ -225,6 +236,7 @@ def reconcile_row_counts(spark: SparkSession, source_namespace: str,
         try:
             loaded.append((table, target.replace(read(table), table)))
         except Exception:
+            log.exception("copying %s failed; the tables after it are not copied", table)
             break
     report = load_report(spark, loaded)
     discovered = spark.createDataFrame([(t,) for t in tables], "table_name string")

@@ -1,4 +1,4 @@
-"""Writing tables: replace, truncate-and-reload, views, stored models.
+"""Writing tables: replace, truncate-and-reload.
 
 Each load returns the number of rows it read from the source, measured with
 ``DataFrame.observe`` on the very write that stores them, so the target is
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.catalog import create_namespace, qualified, quote
+from ledgerline.sources.raw import path_exists
 
 
 def _stage(df: DataFrame, safe: bool) -> DataFrame:
@@ -148,11 +149,21 @@ class ParquetTarget:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def replace(self, df: DataFrame, table: str, safe: bool = True) -> int:
-        staged = _stage(df, safe)
+    def ensure(self) -> None:
+        """Nothing to prepare: folders come with the first write."""
+
+    def exists(self, table: str) -> bool:
+        return path_exists(self.spark, self.path(table))
+
+    def replace(self, df: DataFrame, table: str) -> int:
+        staged = _stage(df, True)
         return _write_counted(
             staged, lambda frame: frame.write.mode("overwrite").parquet(self.path(table)))
 
+    def truncate_load(self, df: DataFrame, table: str) -> int:
+        """Reload an existing dataset in its own layout; create it if absent."""
+        return self.replace(align_to_schema(df, self.read(table).schema) if self.exists(table) else df, table)
+
 
 @dataclass
 class JdbcTarget:
@@ -173,9 +184,37 @@ class JdbcTarget:
     properties: dict | None = None
     num_partitions: int = 8
     batch_size: int = 10000
+    quote: str = '"'
 
     def name(self, table: str) -> str:
-        return f"{self.schema}.{table}" if self.schema else table
+        """The quoted name, so that case and odd characters stay as they are."""
+        parts = [self.schema, table] if self.schema else [table]
+        return ".".join(f"{self.quote}{part.replace(self.quote, self.quote * 2)}{self.quote}" for part in parts)
+
+    def tables(self) -> list[str]:
+        """The base tables of the schema, from the database's own metadata."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for key, value in self._options().items():
+            properties.setProperty(key, str(value))
+        if "driver" in self._options():
+            jvm.java.lang.Class.forName(self._options()["driver"])
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            found, names = connection.getMetaData().getTables(None, self.schema, "%", None), []
+            while found.next():
+                if found.getString("TABLE_TYPE") in ("TABLE", "BASE TABLE"):
+                    names.append(found.getString("TABLE_NAME"))
+            return sorted(names)
+        finally:
+            connection.close()
+
+    def ensure(self) -> None:
+        """Nothing to prepare: the schema belongs to the database's owner."""
+
+    def exists(self, table: str) -> bool:
+        """Whether the table is listed; a failing connection raises."""
+        return table in self.tables()
 
     def _options(self) -> dict:
         return dict(self.properties or {})
@@ -213,35 +252,11 @@ class JdbcTarget:
 
     def truncate_load(self, df: DataFrame, table: str) -> int:
         """Empty and reload an existing target in its own layout; create it if absent."""
-        try:
-            existing = self.read(table).schema
-        except Exception:
-            existing = None
-        if existing is None:
+        if not self.exists(table):
             return self.replace(df, table)
+        existing = self.read(table).schema
         return self._load(align_to_schema(df, existing), table, truncate=True)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a model as a temporary view: it stores no rows and re-reads its inputs."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(quote(name))
-
-
-def publish_table(df: DataFrame, path: str, table: str | None = None,
-                  namespace: str | None = None) -> DataFrame:
-    """Store a model as Parquet at ``path`` (replacing it) and return the stored copy.
-
-    With ``table`` given, the files are also registered in the catalog under
-    ``namespace.table``. The returned DataFrame reads the stored files, so
-    later changes to the inputs do not change it.
-    """
-    spark = df.sparkSession
-    if table:
-        ns = namespace or "default"
-        create_namespace(spark, ns)
-        df.write.mode("overwrite").format("parquet").option("path", path) \
-            .saveAsTable(qualified(ns, table))
-        return spark.table(qualified(ns, table))
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+#: Every target has ensure, exists, read, replace and truncate_load.
+Target = CatalogTarget | ParquetTarget | JdbcTarget

@@ -56,7 +56,7 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
         new_views = keys.join(prior.select("day", "website_pageview_id"),
                               ["day", "website_pageview_id"], "left_anti")
         new_sessions = keys.select("day", "website_session_id").distinct().join(
-            prior.select("day", "website_session_id"), ["day", "website_session_id"],
+            prior.select("day", "website_session_id").distinct(), ["day", "website_session_id"],
             "left_anti")
         deltas = new_views.groupBy("day").agg(F.count(F.lit(1)).alias("pageviews")).join(
             new_sessions.groupBy("day").agg(F.count(F.lit(1)).alias("sessions")),

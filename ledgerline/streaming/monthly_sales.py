@@ -18,9 +18,10 @@ The mart is the sum of the increments, with the average formed at the end.
 Rerunning a batch replaces its own partitions, so a restart never counts
 twice.
 
-All state is partitioned by ``bucket`` (a hash of ``order_id``) as well as
+All state is partitioned by ``bucket`` (a range of ``order_id``) as well as
 ``batch_id``. Every join partner of a batch's rows shares their bucket, so a
-batch reads only the buckets its own rows touch: a semi join on the bucket,
+batch reads only the buckets its own rows touch. Ids mostly follow arrival, so
+these are the latest ranges and those of late rows: a semi join on the bucket,
 which Spark turns into dynamic partition pruning of the state scan. A small
 batch then costs a share of the state instead of all of it.
 """
@@ -29,7 +30,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (DateType, DecimalType, LongType, StringType,
                                StructType)
 
 from ledgerline.functions.expressions import REVENUE_TYPE, decimal_ratio, join_null_safe
@@ -39,8 +40,8 @@ from ledgerline.streaming.sources import read_or_empty, state_path, write_batch_
 
 GROUP = ["product_name", "month"]
 
-# Hash buckets of order_id for the state; a batch reads the buckets it touches.
-DEFAULT_BUCKETS = 64
+# Order ids in each bucket of the state; a batch reads the buckets it touches.
+DEFAULT_BUCKET_IDS = 1_000_000
 
 
 def tagged_union(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -60,14 +61,15 @@ def _with_batch(df: DataFrame, batch_id: int) -> DataFrame:
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-def order_bucket(order_id, buckets: int):
-    """The state bucket of an order id, taken on the staged (bigint) id."""
-    return F.pmod(F.xxhash64(order_id.cast("bigint")), F.lit(buckets)).cast("int")
+def order_bucket(order_id, bucket_ids: int):
+    """The state bucket of an order id, taken on the staged (bigint) id; -1 without one."""
+    bucket = F.floor(order_id.cast("bigint") / F.lit(bucket_ids))
+    return F.coalesce(bucket, F.lit(-1)).cast("bigint")
 
 
 def _write_state(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store a batch's rows under (bucket, batch_id), one file per bucket."""
-    write_batch_partition(_with_batch(df, batch_id).repartition("bucket"), path,
+    """Store a batch's rows under (bucket, batch_id); large buckets are written by many tasks."""
+    write_batch_partition(_with_batch(df, batch_id).hint("rebalance", "bucket"), path,
                           ["bucket", "batch_id"])
 
 
@@ -78,16 +80,16 @@ def _in_buckets(state: DataFrame, rows: DataFrame) -> DataFrame:
 
 def apply_batch(batch: DataFrame, batch_id: int, state: str, products: DataFrame,
                 order_schema: StructType, line_schema: StructType,
-                buckets: int = DEFAULT_BUCKETS) -> None:
+                bucket_ids: int = DEFAULT_BUCKET_IDS) -> None:
     """Fold one micro-batch of orders and lines into the mart's increments."""
     spark = batch.sparkSession
     orders_path, lines_path = state_path(state, "orders"), state_path(state, "lines")
     batch = batch.persist()
     new_orders = batch.where(F.col("kind") == "order").select("order.*")
     new_lines = batch.where(F.col("kind") == "line").select("line.*")
-    _write_state(new_orders.withColumn("bucket", order_bucket(F.col("order_id"), buckets)),
+    _write_state(new_orders.withColumn("bucket", order_bucket(F.col("order_id"), bucket_ids)),
                  orders_path, batch_id)
-    _write_state(new_lines.withColumn("bucket", order_bucket(F.col("order_id"), buckets)),
+    _write_state(new_lines.withColumn("bucket", order_bucket(F.col("order_id"), bucket_ids)),
                  lines_path, batch_id)
     batch.unpersist()
 
@@ -105,7 +107,7 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str, products: DataFrame
         .unionByName(sales_lines(stg_order_items(lines_before), stg_orders(orders_now),
                                  catalogue))
     pairs = pairs.select(*GROUP, "order_id", "price_usd",
-                         order_bucket(F.col("order_id"), buckets).alias("bucket")).persist()
+                         order_bucket(F.col("order_id"), bucket_ids).alias("bucket")).persist()
     try:
         revenue = pairs.groupBy(*GROUP).agg(
             F.sum("price_usd").alias("revenue"),
@@ -128,7 +130,7 @@ def apply_batch(batch: DataFrame, batch_id: int, state: str, products: DataFrame
 
 
 def _plus_state_columns(schema: StructType) -> StructType:
-    return StructType(schema.fields).add("bucket", IntegerType()).add("batch_id", LongType())
+    return StructType(schema.fields).add("bucket", LongType()).add("batch_id", LongType())
 
 
 def _group_increments(revenue: DataFrame, key_counts: DataFrame) -> DataFrame:
@@ -148,17 +150,17 @@ def _group_increments(revenue: DataFrame, key_counts: DataFrame) -> DataFrame:
 
 
 def start(orders: DataFrame, items: DataFrame, products: DataFrame, state: str,
-          checkpoint: str, available_now: bool = True, buckets: int = DEFAULT_BUCKETS):
+          checkpoint: str, available_now: bool = True, bucket_ids: int = DEFAULT_BUCKET_IDS):
     """Start maintaining the mart from an order stream and a line stream.
 
-    ``buckets`` is fixed for the life of a state folder; size it so a typical
+    ``bucket_ids`` is fixed for the life of a state folder; size it so a typical
     micro-batch touches a small share of the buckets.
     """
     order_schema, line_schema = orders.schema, items.schema
     writer = tagged_union(orders, items).writeStream \
         .option("checkpointLocation", checkpoint) \
         .foreachBatch(lambda df, batch_id: apply_batch(
-            df, batch_id, state, products, order_schema, line_schema, buckets))
+            df, batch_id, state, products, order_schema, line_schema, bucket_ids))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -3,8 +3,8 @@
 Each micro-batch appends its keyed rows to a version log under its own
 ``batch_id`` (so a rerun after a failure replaces, never duplicates, them).
 The current state of an order is its newest version: the row from the
-latest batch, and within one batch the latest ``created_at`` (then the
-largest remaining values, so the choice never depends on partitioning).
+latest batch, and within one batch the row that arrived last: the one in the
+newest file, and there the one furthest down.
 Reading the current state is one distributed ``groupBy(order_id)`` with
 ``max_by``, partially aggregated on the map side; :func:`compact` stores
 it as a table so readers need not scan the whole log.
@@ -14,24 +14,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from ledgerline.sources.sinks import CatalogTarget
 from ledgerline.streaming.sources import read_or_empty, state_path, write_batch_partition
 
 ORDER_KEY = "order_id"
+ARRIVAL = "_arrival"
+ARRIVAL_TYPE = StructType().add("time", TimestampType()).add("file", StringType()).add("row", LongType())
 
 
 def apply_batch(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Append one micro-batch's keyed order rows to the version log."""
+    """Append one micro-batch's keyed order rows to the version log.
+
+    Rows of a batch without an ``_arrival`` column arrived in their own order.
+    """
+    if ARRIVAL not in batch.columns:
+        place = F.struct(F.lit(None), F.lit(None), F.monotonically_increasing_id())
+        batch = batch.withColumn(ARRIVAL, place.cast(ARRIVAL_TYPE))
     keyed = batch.where(F.col(ORDER_KEY).isNotNull()) \
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     write_batch_partition(keyed, state_path(state, "versions"), ["batch_id"])
 
 
 def start(stream: DataFrame, state: str, checkpoint: str, available_now: bool = True):
-    """Start upserting an order stream; return the query."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint) \
+    """Start upserting a file stream of orders; return the query."""
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path",
+                       "_metadata.row_index").cast(ARRIVAL_TYPE)
+    writer = stream.select("*", arrival.alias(ARRIVAL)).writeStream.option("checkpointLocation", checkpoint) \
         .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id, state))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -40,13 +50,11 @@ def start(stream: DataFrame, state: str, checkpoint: str, available_now: bool =
 
 def current_orders(spark: SparkSession, state: str, schema: StructType) -> DataFrame:
     """One row per ``order_id``: its newest version, in the source's columns."""
-    log_schema = StructType(schema.fields).add("batch_id", LongType())
+    log_schema = StructType(schema.fields).add(ARRIVAL, ARRIVAL_TYPE).add("batch_id", LongType())
     versions = read_or_empty(spark, state_path(state, "versions"), log_schema)
     columns = schema.fieldNames()
-    rank = F.struct("batch_id", "created_at",
-                    *[c for c in columns if c not in (ORDER_KEY, "created_at")])
     newest = versions.groupBy(ORDER_KEY).agg(
-        F.max_by(F.struct(*columns), rank).alias("row"))
+        F.max_by(F.struct(*columns), F.struct("batch_id", ARRIVAL)).alias("row"))
     return newest.select("row.*")
 
 

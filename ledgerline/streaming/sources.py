@@ -9,11 +9,10 @@ by the next micro-batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerline.sources.raw import table_path
+from ledgerline.sources.raw import path_exists, table_path
 
 
 def _single_name_glob(path: str) -> str:
@@ -41,20 +40,11 @@ def folder_stream(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet at ``path`` with a fixed schema; an empty frame if nothing is there yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_batch_partition(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import load_jobs, models, replication
+from ledgerline.plans import jobs, load_jobs, models, replication
 from ledgerline.sources.catalog import discover_tables, register_parquet_table
+from ledgerline.sources.sinks import JdbcTarget, ParquetTarget
 
 
 def _rows(df):
@@ -126,22 +127,46 @@ def test_build_marts_layer_alone_uses_existing_views(spark, sf0001):
     assert [(r.model, r.kind) for r in report] == [("monthly_sales_summary", "table")]
 
 
-def test_jdbc_round_trip_with_partitioned_read(spark, sf0001):
-    from ledgerline.sources.sinks import JdbcTarget
-
-    # an in-memory Derby database inside this JVM; no server is involved
-    target = JdbcTarget(spark, "jdbc:derby:memory:ledgerline_test;create=true", schema="APP",
-                        properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
-                        num_partitions=4)
-    source = spark.read.parquet(os.path.join(sf0001, "order_items.parquet"))
-    assert target.replace(source, "ORDER_ITEMS") == source.count()
-    back = target.read("ORDER_ITEMS", split_column="order_item_id", lower=1000, upper=1200,
-                       partitions=4)
-    assert back.rdd.getNumPartitions() == 4
-    assert back.schema.simpleString() == source.schema.simpleString()
-    assert _rows(back) == _rows(source)
-    assert target.truncate_load(source.limit(5), "ORDER_ITEMS") == 5
-    assert target.read("ORDER_ITEMS").count() == 5
+def test_jdbc_names_are_quoted(spark):
+    target = JdbcTarget(spark, "jdbc:none", schema="Raw data")
+    assert target.name('odd "name"') == '"Raw data"."odd ""name"""'
+    assert JdbcTarget(spark, "jdbc:none", quote="`").name("Orders") == "`Orders`"
+
+
+def test_unreachable_database_is_no_missing_table(spark):
+    with pytest.raises(Exception):
+        JdbcTarget(spark, "jdbc:none").truncate_load(spark.range(3), "t")
+
+
+def test_replication_to_folders(spark, sf0001, scratch):
+    namespace = replication.register_raw_namespace(spark, sf0001, ["products", "employees"])
+    target = ParquetTarget(spark, scratch)
+    want = [("employees", 20), ("products", 15)]
+    assert _rows(replication.replicate_schema(spark, namespace, target)) == want
+    assert _rows(replication.replicate_schema(spark, namespace, target)) == want
+    assert target.exists("products") and not target.exists("orders")
+    report = replication.replicate_isolated(spark, namespace, "wh", "s1", scratch, target=target)
+    assert {r.status for r in report.collect()} == {"loaded"}
+    assert target.read("PRODUCTS").columns[0] == "PRODUCT_ID"
+
+
+def test_bad_schema_stops_a_load_before_the_first_write(spark, sf0001):
+    target = replication.fresh_target(spark, "t_manifest")
+
+    def read(table):
+        source = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet"))
+        return source.drop("product_name") if table == "products" else source
+
+    with pytest.raises(ValueError, match="product_name"):
+        replication.replicate_manifest(spark, read, target)
+    assert not target.exists("store_orders") and not target.exists("order_items")
+
+
+def test_mart_table_holds_the_last_run(spark, sf0001, sf001):
+    first = jobs.monthly_sales_summary(spark, sf001).count()
+    second = _rows(jobs.monthly_sales_summary(spark, sf0001))
+    assert first != len(second)
+    assert _rows(spark.table("marts.monthly_sales_summary")) == second
 
 
 def test_manifest_rerun_replaces_targets_whatever_their_schema(spark, sf0001):

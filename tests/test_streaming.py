@@ -100,6 +100,14 @@ def test_upsert_keeps_newest_version_per_order(spark, scratch):
     assert current == {1: 12.5, 2: 5.0}
 
 
+def test_last_arrival_wins_within_a_batch(spark, scratch):
+    # made up for the test: order 1 restated at a lower price
+    rows = spark.createDataFrame([(1, None, 20.0), (1, None, 12.5)],
+                                 "order_id bigint, created_at timestamp_ntz, price_usd double")
+    order_upsert.apply_batch(rows, 0, scratch)
+    assert [r.price_usd for r in order_upsert.current_orders(spark, scratch, rows.schema).collect()] == [12.5]
+
+
 def test_streaming_mart_batch_reads_only_its_buckets(spark, sf0001, scratch):
     orders = spark.read.parquet(os.path.join(sf0001, "store_orders.parquet"))
     items = spark.read.parquet(os.path.join(sf0001, "order_items.parquet"))
@@ -110,9 +118,9 @@ def test_streaming_mart_batch_reads_only_its_buckets(spark, sf0001, scratch):
     is_line = F.col("kind") == "line"
     late_lines = is_line & (F.col("line.order_id") == one_order)
     monthly_sales.apply_batch(tagged.where(~late_lines), 0, state, products,
-                              orders.schema, items.schema, buckets=16)
+                              orders.schema, items.schema, bucket_ids=20)
     monthly_sales.apply_batch(tagged.where(late_lines), 1, state, products,
-                              orders.schema, items.schema, buckets=16)
+                              orders.schema, items.schema, bucket_ids=20)
     want = sales.monthly_sales_summary(staging.stg_order_items(items),
                                        staging.stg_orders(orders), staging.stg_products(products))
     assert _bag(monthly_sales.current_mart(spark, state)) == _bag(want)
