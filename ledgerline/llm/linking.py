@@ -24,7 +24,7 @@ SHARE = 2000
 LARGE = 16
 
 #: Items of each large tile that all its items are compared with at a turn.
-PIVOTS = 8
+PIVOTS = 4
 TURNS = 2
 
 
