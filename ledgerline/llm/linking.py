@@ -85,13 +85,15 @@ def linked_groups(tiles: DataFrame, traits: DataFrame, may_link: Callable[[str,
         return placed.join(split, "tile")
 
     links = groups = None
-    large = members.where(F.col("n") > LARGE)
+    large = members.where(F.col("n") > LARGE).withColumn("leader", F.col("item"))
     for turn in range(TURNS):
         # XOR with a number reorders hashes, so each number gives a tile another lowest item.
         orders = [((turn * PIVOTS + i) * 0x9E3779B97F4A7C15 + (i << 61)) % (1 << 64) - (1 << 63) for i in range(PIVOTS)]
         pivots = large.groupBy("tile").agg(*[F.min(F.col("item").bitwiseXOR(F.lit(n))).alias(f"p{i}") for i, n in enumerate(orders)])
-        pivots = pivots.select("tile", F.array_distinct(F.array(*[F.col(f"p{i}").bitwiseXOR(F.lit(n)) for i, n in enumerate(orders)])).alias("pivots"))
-        pairs = (large.join(pivots, "tile").select("item", F.explode("pivots").alias("pivot")).where("item <> pivot")
+        pivots = pivots.select("tile", F.explode(F.array_distinct(F.array(*[F.col(f"p{i}").bitwiseXOR(F.lit(n)) for i, n in enumerate(orders)]))).alias("item"))
+        pivots = (pivots.join(large, ["tile", "item"]).groupBy("tile")
+                  .agg(F.collect_list(F.struct(F.col("item").alias("pivot"), F.col("leader").alias("group"))).alias("pivots")))
+        pairs = (large.join(pivots, "tile").select("item", "leader", F.inline("pivots")).where("leader <> `group`")
                  .select(F.least("item", "pivot").alias("a"), F.greatest("item", "pivot").alias("b")).distinct())
         found = verify(stored(bounded(pairs), "pairs"))
         links = stored(found if links is None else links.unionAll(found), "links")
