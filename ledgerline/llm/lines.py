@@ -1,16 +1,16 @@
 """Remove lines that repeat, exactly or nearly, across documents.
 
 Lines are compared as word sequences, A-Z in lower case and without
-punctuation. Distinct lines get a SimHash. By the pigeonhole principle, two
-SimHashes that differ in at most three bits agree in two of five blocks, so
-lines meet there. Those whose SimHashes differ in few bits as a whole are
-compared by the edit distance of their words. Of each group of linked lines the first occurrence stays.
+punctuation. An edit of one word changes at most two pairs of neighbouring
+words, so near copies share some of their pairs. If every line takes its pairs
+in one common order, rare ones first, two near copies have one in common among
+the first few of each: lines meet there, and none is missed. Those that meet
+are compared by the edit distance of their words. Of each group of linked lines
+the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,29 +20,48 @@ from ledgerline.llm import arrays
 from ledgerline.llm.linking import linked_groups
 from ledgerline.llm.storage import stored
 
-BLOCKS = (13, 13, 13, 13, 12)  # bits
-HEAVY = 12  # bytes from which a word has the full weight
-APART = 16  # most bits in which the SimHashes of compared lines differ
+PARITY = [f"parity{i}" for i in range(4)]
+
+
+def _edits(words, percent: int):
+    """The most edits between near copies of which the longer one has ``words`` words."""
+    return words * (100 - percent) // 100
+
 
+def _parities(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """256 bits for each line; every word flips one, so an edit changes at most two."""
+    flips = np.zeros((len(words), len(PARITY)), np.uint64)
+    flips[np.arange(len(words)), words >> np.uint64(62)] = np.uint64(1) << (words & np.uint64(63))
+    return np.bitwise_xor.reduceat(flips, at, axis=0)
 
-def _simhashes(words: np.ndarray, sizes: np.ndarray, line_of: np.ndarray) -> np.ndarray:
-    """The bits that the words of each line have set by weight.
 
-    Every word counts once. Long words weigh more, as short ones are common to
-    lines that have nothing else in common.
+def _meeting_grams(words: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, percent: int) -> pa.ListArray:
+    """The first word pairs of each line: near copies have one of them in common.
+
+    Pairs are ordered by their length, as long words are rare. With k edits, at
+    most 2k pairs of a line are missing in its near copy, so the first common
+    pair is among the first 2k + 1 of both. If the copy is longer by a word, that
+    word splits only one pair. Below 67 percent edits could leave no pair whole,
+    and single words take their place.
     """
-    order = np.lexsort((words, line_of))
-    words, line_of = words[order], line_of[order]
-    new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (line_of[1:] != line_of[:-1])
-    weights = np.minimum(sizes[order][new], HEAVY).astype(np.int32) ** 2
-    starts = np.flatnonzero(np.diff(line_of[new], prepend=-1))
-    bits = np.unpackbits(words[new].view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits * weights[:, None], starts, axis=0)
-    return np.packbits(2 * ones > np.add.reduceat(weights, starts)[:, None], axis=1).view(np.uint64)[:, 0]
-
-
-def _line_finder(min_words: int):
+    n = 2 if percent > 66 else 1
+    line_of = np.repeat(np.arange(len(sizes)), sizes)
+    inside = line_of[n - 1:] == line_of[:len(line_of) - n + 1]
+    length = np.minimum(lengths if n == 1 else lengths[1:] + lengths[:-1], 255)[inside].astype(np.uint64)
+    grams = (np.uint64(255) - length) << np.uint64(56) | arrays.ngrams(words, n)[inside] >> np.uint64(8)
+    line_of = line_of[:len(inside)][inside]
+    order = np.lexsort((grams, line_of))
+    grams, line_of = grams[order], line_of[order]
+    new = np.ones(len(grams), bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (line_of[1:] != line_of[:-1])
+    grams, line_of = grams[new], line_of[new]
+    lost = np.maximum(n * _edits(sizes, percent), n * _edits(sizes + 1, percent) - 1)
+    first = np.arange(len(grams)) - np.searchsorted(line_of, line_of) <= lost[line_of]
+    ends = np.searchsorted(line_of[first], np.arange(len(sizes) + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[first].view(np.int64)))
+
+
+def _line_finder(min_words: int, percent: int):
     """A function for mapInArrow: one row for each line of at least ``min_words`` words.
 
     ``coded`` has one character for each word, so that edit distances count words.
@@ -67,32 +86,20 @@ def _line_finder(min_words: int):
             inside = np.repeat(first - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
             kept, at = words.hashes[inside], np.concatenate([[0], np.cumsum(sizes)[:-1]])
             place = (np.arange(len(kept)) - np.repeat(at, sizes)).astype(np.uint64)
-            hashes = _simhashes(kept, (words.ends - words.starts)[inside], np.repeat(np.arange(len(at)), sizes))
+            grams = _meeting_grams(kept, (words.ends - words.starts)[inside], sizes, percent)
+            parities = _parities(kept, at).view(np.int64)
             names = arrays.mix(np.add.reduceat(arrays.mix(kept + place * np.uint64(0x9E3779B97F4A7C15)), at))
             codes = (0x4E00 + kept % np.uint64(20000)).astype("<u2").tobytes().decode("utf-16-le")
             coded = [codes[a:a + n] for a, n in zip(at, sizes)]
             rows = batch.select(["id", "text_key"]).take(pa.array(text_of[long]))
             yield pa.RecordBatch.from_arrays(
                 [*rows.columns, pa.array(number[long], pa.int32()), pa.array(names.view(np.int64)),
-                 pa.array(hashes.view(np.int64)), pa.array(coded)],
-                ["id", "text_key", "number", "item", "simhash", "coded"])
+                 pa.array(sizes, pa.int32()), *map(pa.array, parities.T.copy()), grams, pa.array(coded)],
+                ["id", "text_key", "number", "item", "words", *PARITY, "grams", "coded"])
 
     return find
 
 
-def _tiles(simhash: Column) -> Column:
-    """Keys of the ten pairs of blocks."""
-    masks, shift = [], 0
-    for bits in BLOCKS:
-        masks.append(((1 << bits) - 1) << shift)
-        shift += bits
-    keys = []
-    for i, (a, b) in enumerate(combinations(masks, 2)):
-        mask = a | b
-        keys.append(F.xxhash64(F.lit(i), simhash.bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))))
-    return F.array(*keys)
-
-
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with shortened texts, and ``removed_lines``.
@@ -105,12 +112,16 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80,
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    lines = stored(texts.mapInArrow(_line_finder(min_words), f"id {id_type}, text_key long, number int, item long, simhash long, coded string"), "lines")
+    parities = ", ".join(f"{name} long" for name in PARITY)
+    lines = stored(texts.mapInArrow(_line_finder(min_words, percent), f"id {id_type}, text_key long, number int, item long, words int, {parities}, grams array<long>, coded string"), "lines")
     place = F.struct("id", "text_key", "number")
-    items = stored(lines.groupBy("item").agg(F.min(place).alias("first"), F.min("simhash").alias("simhash")), "items")
+    traits = ["words", *PARITY]
+    items = stored(lines.groupBy("item").agg(F.min(F.struct(place.alias("first"), *traits, "grams")).alias("line")).select("item", "line.*"), "items")
 
     def may_link(left: str, right: str) -> Column:
-        return F.expr(f"bit_count({left}.simhash ^ {right}.simhash) <= {APART}")
+        most = f"greatest({left}.words, {right}.words) * {100 - percent} div 100"
+        flipped = " + ".join(f"bit_count({left}.{name} ^ {right}.{name})" for name in PARITY)
+        return F.expr(f"abs({left}.words - {right}.words) <= {most} AND {flipped} <= 2 * ({most})")
 
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
@@ -122,8 +133,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80,
                 .withColumn("most", F.floor(F.greatest(F.length("left"), F.length("right")) * (100 - percent) / 100).cast("int")))
         return both.where("levenshtein(left, right, most) >= 0").select("a", "b")
 
-    groups = linked_groups(items.select("item", F.explode(_tiles(F.col("simhash"))).alias("tile")),
-                           items.select("item", "simhash"), may_link, verify)
+    groups = linked_groups(items.select("item", F.explode("grams").alias("tile")), items.select("item", *traits), may_link, verify)
     placed = items.select("item", "first").join(groups, "item", "left").withColumn("leader", F.coalesce("leader", "item"))
     kept = placed.groupBy("leader").agg(F.min("first").alias("kept"))
     kept = stored(placed.join(kept, "leader").select("item", "kept"), "kept_lines")

@@ -1,5 +1,6 @@
 """Repeated lines go, first occurrences and other lines stay."""
 
+import random
 import re
 
 import duckdb
@@ -32,6 +33,19 @@ def test_near_copies(spark):
     assert found >= 30
 
 
+def test_no_near_copy_is_missed(spark):
+    """Made-up lines with as many edits as near copies may have."""
+    own, copies = [], []
+    for seed, size in enumerate([6, 9, 10, 14, 19, 24, 49, 100, 300] * 8):
+        words, draw = [f"{word}{seed}" for word in cases.words(seed, size)], random.Random(seed)
+        own.append(" ".join(words))
+        for at in sorted(draw.sample(range(size), size // 5), reverse=True):
+            words[at:at + 1] = draw.choice([["new"], ["new"], []])
+        copies.append(" ".join(words))
+    rows = {r.doc_id: r.removed_lines for r in lines.drop_repeated_lines(cases.documents(spark, own + copies)).collect()}
+    assert [rows[i] for i in range(len(rows))] == [0] * len(own) + [1] * len(copies)
+
+
 def test_whole_table(spark, sf001):
     before = {r.doc_id: r.text or "" for r in queries.read(spark, sf001, "documents").collect()}
     after = {r.doc_id: r for r in queries.deduplicated_lines(spark, sf001).collect()}
