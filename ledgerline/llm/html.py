@@ -2,8 +2,8 @@
 
 Pages of a host share a template. Each page's tree of text blocks is aligned
 with that of one reference page of the host by simple tree matching. A node
-with the same text on all pages belongs to the template; nodes with varying
-text are slots for content. Of these, blocks in navigation, adverts, forms,
+that nearly all pages have, always with the same text, belongs to the template;
+other nodes are slots for content. Of these, blocks in navigation, adverts, forms,
 comments and the like are left out by their elements and names.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -37,6 +38,7 @@ NAMES = set("""ad ads advert advertisement adverts advertising banner breadcrumb
     popup promo promoted promotion recommended related replies reply respond share sharing sidebar signup social sponsor sponsored
     subscribe subscription toolbar widget""".split())
 MAIN = {"article", "main"}
+NEARLY_ALL = 0.9  # share of a host's pages that have each part of the template
 DEPTH = 60  # deeper blocks share the slot of their ancestor at this depth
 
 
@@ -204,20 +206,25 @@ def _references(batches):
 
 
 def _slot_texts(batches):
-    """For mapInArrow: the text of each slot of each page, for comparison."""
+    """For mapInArrow: the text of each slot of each page, for comparison.
+
+    ``page`` is a hash of the whole text, the same for copies. Each page also has a row without a slot.
+    """
     aligner = _Aligner()
     for batch in batches:
-        hosts, slots, texts = [], [], []
+        hosts, pages, slots, texts = [], [], [], []
         for host, html, tree in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "tree"))):
             blocks, own = _Page(html or "").blocks, {}
             for slot, (_, text, *_) in zip(aligner.slots(blocks, tree), blocks):
                 own[slot] = own.get(slot, "") + "\n" + text
-            own.pop(None, None)
+            own[None] = ""
+            page = blake2b("\n".join(text for _, text, _ in blocks).encode("utf-8", "surrogatepass"), digest_size=8).digest()
             hosts += [host] * len(own)
+            pages += [int.from_bytes(page, "big", signed=True)] * len(own)
             slots += own.keys()
             texts += own.values()
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(slots, pa.string()), pa.array(texts, pa.string())],
-                                         ["host", "slot", "text"])
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(slots, pa.string()), pa.array(texts, pa.string())],
+                                         ["host", "page", "slot", "text"])
 
 
 def main_text(blocks: list, slots: list[str | None], template: set[str]) -> str:
@@ -260,11 +267,13 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     empty = json.dumps(["", []])
 
     slots = (rows.where("html is not null").join(trees, "host").select("host", "html", "tree")
-             .mapInArrow(_slot_texts, "host string, slot string, text string")
-             .groupBy("host", "slot").agg(F.min(F.xxhash64("text")).alias("low"), F.max(F.xxhash64("text")).alias("high"), F.count("*").alias("n")))
-    templates = (slots.groupBy("host").agg(F.collect_list(F.when((F.col("low") == F.col("high")) & (F.col("n") > 1), F.col("slot"))).alias("template"),
+             .mapInArrow(_slot_texts, "host string, page long, slot string, text string")
+             .select("host", "page", "slot", F.xxhash64("text").alias("text")).distinct()
+             .groupBy("host", "slot").agg(F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("n")))
+    templates = (slots.groupBy("host").agg(F.collect_list(F.when((F.col("low") == F.col("high")) & F.col("slot").isNotNull(), F.struct("slot", "n"))).alias("constant"),
+                                           F.max(F.when(F.col("slot").isNull(), F.col("n"))).alias("pages"),
                                            F.max((F.col("low") != F.col("high")).cast("int")).alias("varies"))
-                 .select("host", F.when(F.col("varies") == 1, F.col("template")).otherwise(F.array()).alias("template")))
+                 .select("host", F.expr(f"filter(constant, x -> varies = 1 AND x.n >= {NEARLY_ALL} * pages).slot").alias("template")))
     wrappers = stored(trees.join(templates, "host", "left"), "wrappers")
     texts = (rows.join(wrappers, "host", "left")
              .select("id", "url", "html", F.coalesce("tree", F.lit(empty)).alias("tree"), F.coalesce("template", F.array()).alias("template"))

@@ -33,6 +33,15 @@ def test_template_of_plain_markup(spark):
     assert texts == [f"story{i} title\nFirst of story{i} & more.\nThen story{i} ends" for i in range(6)]
 
 
+def test_copies_and_shared_parts_keep_their_text(spark):
+    """Only one story has a quote, and it exists under two addresses; two others share a subheading."""
+    page = "<html><body><div><p>Shop news</p></div><article><h1>{0}</h1><p>Text of {0}</p>{1}</article><div>All rights reserved</div></body></html>"
+    extra = ["<blockquote>Said once</blockquote>"] * 2 + ["<h2>Background</h2>"] * 2 + [""] * 16
+    rows = [(f"http://{host}.test/{i}", page.format(f"story{host}x{max(i, 1)}", more)) for host in range(20) for i, more in enumerate(extra)]
+    ends = ["\nSaid once"] * 2 + ["\nBackground"] * 2 + [""] * 16
+    assert _texts(spark, rows) == [f"story{host}x{max(i, 1)}\nText of story{host}x{max(i, 1)}{end}" for host in range(20) for i, end in enumerate(ends)]
+
+
 def test_named_parts_go(spark):
     page = ("<head><title>t</title></head><body class='comment-page'><header>Site {0}</header><div id=cookieNotice>Accept {0}</div><main><h1>Head {0}</h1>"
             "<table><tr><td>a{0}<td>b</table><aside>See {0}</aside><form>Mail {0}</form><script>x({0})</script><style>p{{}}</style><ul><li>one {0}<li>two</ul>"
