@@ -32,25 +32,40 @@ LISTS = {"ul", "ol", "dl", "table", "menu", "select"}
 LEFT_OUT = set("""aside button canvas datalist dialog footer form head iframe input menu nav noscript object
     script select style svg template textarea""".split())
 ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-#: Words in classes and ids of blocks that aren't the article.
+#: Classes and ids of blocks that aren't the article, also when joined to each other or to a word of PLACES.
 NAMES = set("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs byline comment comments consent cookie
     cookies disclaimer disqus footer gdpr menu modal nav navbar navigation newsletter notice notices notification pager pagination
     popup promo promoted promotion recommended related replies reply respond share sharing sidebar signup social sponsor sponsored
     subscribe subscription toolbar widget""".split())
+PLACES = set("""area block bottom box container global inner left list main outer page primary right secondary section site top
+    wrap wrapper""".split())
 MAIN = {"article", "main"}
 NEARLY_ALL = 0.9  # share of a host's pages that have each part of the template
 DEPTH = 60  # deeper blocks share the slot of their ancestor at this depth
 
 
+def _words(name: str) -> list[str]:
+    return re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+
+
+def _means(name: str, parts: set[str]) -> bool:
+    """Whether a class or id as a whole names one of ``parts``: for a footer, site-footer does and has-footer doesn't."""
+    words = set(_words(name))
+    return bool(words & parts) and words <= parts | PLACES
+
+
 class _Page(HTMLParser):
     """The text blocks of a page, without those left out: (path, text, whether in the article).
 
     A path holds (label, number) of each block element above, by a number for each element.
+    With ``any_name``, the names of an article and of what it is in don't count.
     """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, any_name: bool = False) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, tuple[str, int], bool, bool]] = []  # tag, label and number, left out, in the article
+        self.any_name = any_name
+        self.named_main = False  # whether an article was left out by a name
+        self.stack: list[tuple[str, tuple[str, int], int, bool]] = []  # tag, label and number, left out (1 by name, 2 by element), in the article
         self.blocks: list[tuple[tuple[tuple[str, int], ...], str, bool]] = []
         self.elements = 0
         self.text: list[str] = []
@@ -92,14 +107,22 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         attrs = {name: value or "" for name, value in attrs}
-        above_out, above_main = self.stack[-1][2:] if self.stack else (False, False)
-        names = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{attrs.get('class', '')} {attrs.get('id', '')}").lower()))
-        out = (tag in LEFT_OUT or attrs.get("role", "").lower() in ROLES or "hidden" in attrs
-               or re.search(r"display\s*:\s*none", attrs.get("style", "")) is not None
-               or not above_main and (tag == "header" or "header" in names)  # an article's own header has its title
-               or tag not in ("html", "body") and bool(names & NAMES))
+        above_out, above_main = self.stack[-1][2:] if self.stack else (0, False)
+        tokens = f"{attrs.get('class', '')} {attrs.get('id', '')}".split()
+        names = set(_words(" ".join(tokens)))
+        is_main = tag in MAIN or attrs.get("role") == "main"
+        out = above_out
+        if (tag in LEFT_OUT or attrs.get("role", "").lower() in ROLES or "hidden" in attrs
+                or re.search(r"display\s*:\s*none", attrs.get("style", "")) is not None
+                or not above_main and tag == "header"):  # an article's own header has its title
+            out = 2
+        elif not out and tag not in ("html", "body"):
+            out = int(any(_means(name, NAMES if above_main else NAMES | {"header"}) for name in tokens))
+        if is_main and not above_main and out == 1:
+            self.named_main = True
+            out = 0 if self.any_name else 1
         self.elements += 1
-        self.stack.append((tag, (" ".join([tag, *sorted(names)]), self.elements), above_out or out, above_main or tag in MAIN or attrs.get("role") == "main"))
+        self.stack.append((tag, (" ".join([tag, *sorted(names)]), self.elements), out, above_main or is_main))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -119,6 +142,14 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
+def _blocks(html: str | None) -> list:
+    """The text blocks of a page. Articles with names of other parts, such as comments, only count if there is no other."""
+    page = _Page(html or "")
+    if page.named_main and not any(inside for *_, inside in page.blocks):
+        page = _Page(html or "", any_name=True)
+    return page.blocks
+
+
 def _tree(blocks: list) -> tuple[list, list[tuple[int, ...]]]:
     """The tree of labels, [label, children], with runs of equal siblings as one node; and each block's node."""
     root, above = ["", [], 0], []
@@ -201,7 +232,7 @@ class _Aligner:
 def _references(batches):
     """For mapInArrow: the tree of each host's reference page."""
     for batch in batches:
-        trees = [json.dumps(_tree(_Page(html or "").blocks)[0]) for html in batch.column("html").to_pylist()]
+        trees = [json.dumps(_tree(_blocks(html))[0]) for html in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, pa.string())], ["host", "tree"])
 
 
@@ -214,7 +245,7 @@ def _slot_texts(batches):
     for batch in batches:
         hosts, pages, slots, texts = [], [], [], []
         for host, html, tree in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "tree"))):
-            blocks, own = _Page(html or "").blocks, {}
+            blocks, own = _blocks(html), {}
             for slot, (_, text, *_) in zip(aligner.slots(blocks, tree), blocks):
                 own[slot] = own.get(slot, "") + "\n" + text
             own[None] = ""
@@ -243,7 +274,7 @@ def _extractor(batches):
     for batch in batches:
         texts = []
         for html, tree, template in zip(*(batch.column(c).to_pylist() for c in ("html", "tree", "template"))):
-            blocks = _Page(html or "").blocks
+            blocks = _blocks(html)
             texts.append(main_text(blocks, aligner.slots(blocks, tree), set(template)))
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 

@@ -49,6 +49,15 @@ def test_named_parts_go(spark):
     assert _texts(spark, [(f"http://named.test/{i}", page.format(i)) for i in range(3)]) == [f"Head {i}\na{i} b\none {i}\ntwo" for i in range(3)]
 
 
+def test_names_do_not_hide_the_article(spark):
+    pages = ["<div class='content has-sidebar'><article class='post category-social'><p>Text {0}</p></article></div>",
+             "<div class='sidebar'><main id=promo><p>Text {0}</p><div class='comments-area'><article>Nice {0}!</article></div></main></div>",
+             "<article><p>Text {0}</p></article><div id=comments><article class=comment>Nice {0}!</article></div>",
+             "<div class='has-header'><p>Text {0}</p></div><div class='site-footer'>Seen {0} times</div>"]
+    rows = [(f"http://names{n}.test/{i}", page.format(i)) for n, page in enumerate(pages) for i in range(3)]
+    assert _texts(spark, rows) == [f"Text {i}" for _ in pages for i in range(3)]
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000
     rows = [(None, None), (None, "<p>no url"), ("http://a.test", ""), ("http://a.test", None), ("no scheme", "just text &lt;b&gt; &#x41;&nbsp;x"),
