@@ -104,16 +104,29 @@ def slices(batches, name: str, size: int = SLICE_BYTES) -> Iterator[tuple]:
             row = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = SPACED) -> Words:
-    """Words of the texts, with hashes that ignore the case of A-Z."""
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces between words start and end.
+
+    These are Chinese, Japanese, Thai, Lao, Burmese and Khmer.
+    """
+    second = np.append(data[1:], np.uint8(0))
+    three = ((data >= 0xE3) & (data <= 0xE9) | (data == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+             | (data == 0xE1) & np.isin(second, [0x80, 0x81, 0x9E, 0x9F]))
+    three, four = np.flatnonzero(three), np.flatnonzero((data == 0xF0) & (second >= 0xA0))
+    return np.minimum(np.concatenate([three, three + 3, four, four + 4]), len(data))
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = SPACED, cuts: np.ndarray | None = None) -> Words:
+    """Words of the texts, with hashes that ignore the case of A-Z; ``cuts`` are places that also part words."""
+    edges = offsets if cuts is None else np.concatenate([offsets, cuts])
     inside = kind[data]
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside
-    before[offsets] = False  # a text ends what came before it
+    before[edges] = False  # a text ends what came before it
     starts = np.flatnonzero(inside & ~before[:-1])
     after = np.zeros(len(data) + 1, dtype=bool)
     after[:-1] = inside
-    after[offsets] = False
+    after[edges] = False
     ends = np.flatnonzero(inside & ~after[1:]) + 1
     hashes = np.empty(len(starts), dtype=np.uint64)
     word = 0

@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, across documents.
 
 Lines are compared as word sequences, A-Z in lower case and without
-punctuation. An edit of one word changes at most two pairs of neighbouring
+punctuation; in scripts without spaces each character is a word. An edit of one word changes at most two pairs of neighbouring
 words, so near copies share some of their pairs. If every line takes its pairs
 in one common order, rare ones first, two near copies have one in common among
 the first few of each: lines meet there, and none is missed. Those that meet
@@ -61,15 +61,15 @@ def _meeting_grams(words: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, pe
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[first].view(np.int64)))
 
 
-def _line_finder(min_words: int, percent: int):
-    """A function for mapInArrow: one row for each line of at least ``min_words`` words.
+def _line_finder(min_words: int, min_letters: int, percent: int):
+    """A function for mapInArrow: one row for each line of at least ``min_words`` words or ``min_letters`` letters.
 
     ``coded`` has one character for each word, so that edit distances count words.
     """
 
     def find(batches):
         for batch, data, offsets in arrays.slices(batches, "text"):
-            words = arrays.find_words(data, offsets, arrays.ALPHANUMERIC)
+            words = arrays.find_words(data, offsets, arrays.ALPHANUMERIC, arrays.unspaced(data))
             breaks = np.flatnonzero(data == 10)
             # Lines start where texts do and after each break; an empty text has one, too.
             text_of = np.concatenate([np.arange(batch.num_rows), np.searchsorted(offsets, breaks, side="right") - 1])
@@ -79,7 +79,9 @@ def _line_finder(min_words: int, percent: int):
             number = np.arange(len(starts)) - np.searchsorted(text_of, text_of)
             first = np.searchsorted(words.starts, starts)
             sizes = np.diff(np.append(first, len(words.starts)))
-            long = np.flatnonzero(sizes >= min_words)
+            letters = np.concatenate([[0], np.cumsum(arrays.ALPHANUMERIC[data] & (data & 0xC0 != 0x80))])
+            letters = np.diff(np.append(letters[starts], letters[-1]))
+            long = np.flatnonzero((sizes > 0) & ((sizes >= min_words) | (letters >= min_letters)))
             if not len(long):
                 continue
             first, sizes = first[long], sizes[long]
@@ -100,20 +102,20 @@ def _line_finder(min_words: int, percent: int):
     return find
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80,
+def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80, min_letters: int = 10,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with shortened texts, and ``removed_lines``.
 
     Lines link when their edit distance in words is at most what ``percent``
     leaves of the longer one. The first occurrence by id and line number stays
     in its text; other lines of its group go, also within one text. Lines with
-    fewer than ``min_words`` words stay. A null text stays null. Rows with the
+    fewer than ``min_words`` words and ``min_letters`` letters or digits stay. A null text stays null. Rows with the
     same id and text count as one document: all of them keep the same lines.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     parities = ", ".join(f"{name} long" for name in PARITY)
-    lines = stored(texts.mapInArrow(_line_finder(min_words, percent), f"id {id_type}, text_key long, number int, item long, words int, {parities}, grams array<long>, coded string"), "lines")
+    lines = stored(texts.mapInArrow(_line_finder(min_words, min_letters, percent), f"id {id_type}, text_key long, number int, item long, words int, {parities}, grams array<long>, coded string"), "lines")
     place = F.struct("id", "text_key", "number")
     traits = ["words", *PARITY]
     items = stored(lines.groupBy("item").agg(F.min(F.struct(place.alias("first"), *traits, "grams")).alias("line")).select("item", "line.*"), "items")

@@ -46,6 +46,15 @@ def test_no_near_copy_is_missed(spark):
     assert [rows[i] for i in range(len(rows))] == [0] * len(own) + [1] * len(copies)
 
 
+def test_few_words_and_scripts_without_spaces(spark):
+    """Made-up lines: repeats go by their letters, not by the number of words that spaces part."""
+    chinese = "".join(chr(0x4E00 + 37 * i) for i in range(40))
+    near, other = f"{chinese[:10]}\u3042{chinese[11:]}", "".join(chr(0x6E00 + 41 * i) for i in range(40))
+    texts = ["Terms of service\nyes", f"{chinese}\nno", "terms of service!\nyes", f"{chinese}\nno", f"{near}\nno", f"{other}\nno", "Uncharacteristically", "Uncharacteristically"]
+    rows = {r.doc_id: r.text for r in lines.drop_repeated_lines(cases.documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(8)] == [*texts[:2], "yes", "no", "no", texts[5], texts[6], ""]
+
+
 def test_whole_table(spark, sf001):
     before = {r.doc_id: r.text or "" for r in queries.read(spark, sf001, "documents").collect()}
     after = {r.doc_id: r for r in queries.deduplicated_lines(spark, sf001).collect()}
