@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import contamination, fingerprints, html, jaccard, languages, lines, mixing, perplexity, tokens, urls
+from ledgerline.llm import contamination, fingerprints, html, jaccard, languages, lines, mixing, perplexity, ranking, token_files, tokens, urls
+from ledgerline.session import run_folder
 
 #: Host, path and verdict of the URL rules in use.
 URL_RULES = [
@@ -97,3 +98,16 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("row.doc_id", F.octet_length("hits").cast("long").alias("n_words"), hits.alias("n_hit"),
                         F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
                         (hits > 0).alias("contaminated"))
+
+
+def token_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files, and where each document stands in them."""
+    file, target = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), run_folder(spark, "token-ids")
+    token_files.write_token_files(read(spark, folder, "documents"), file, target, end_id=1)
+    found = token_files.read_token_files(spark, target)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def search_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), 50)
