@@ -7,9 +7,22 @@ planned.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import customers, products, scoring, staff, staging, traffic
+from ledgerline.operators import (
+    activity,
+    catalog_versions,
+    customers,
+    forecast,
+    orders,
+    products,
+    scoring,
+    staff,
+    staging,
+    traffic,
+)
 from ledgerline.session import run_folder
 from ledgerline.sources.raw import RawLayer
 
@@ -146,3 +159,31 @@ def session_conversion_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 def page_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per pair of consecutive pages within a visit, how many visits made that move."""
     return traffic.page_transitions(_raw(spark, raw_dir).pageviews)
+
+
+def sessionize_pageviews(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per visit, its stretches of page views with no idle time of over 30 minutes."""
+    return activity.sessionize_pageviews(_raw(spark, raw_dir).pageviews)
+
+
+def order_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One wide row per order: visit, customer's order number, lines, revenue, cost and refunds."""
+    raw = _raw(spark, raw_dir)
+    return orders.order_facts(raw.orders, raw.sessions, staging.stg_order_items(raw.order_items), raw.refunds)
+
+
+def journey_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Revenue per month and traffic source by first visit, last visit and equal shares."""
+    raw = _raw(spark, raw_dir)
+    return orders.journey_attribution(raw.sessions, raw.orders, staging.stg_order_items(raw.order_items))
+
+
+def catalog_history_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales per catalogue version of a product, each line under the name valid at its time."""
+    raw = _raw(spark, raw_dir)
+    return catalog_versions.catalog_history_sales(staging.stg_products(raw.products), staging.stg_order_items(raw.order_items))
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str, cutoff: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Expected lines sold per product in the three months from the cutoff."""
+    return forecast.demand_forecast(staging.stg_order_items(_raw(spark, raw_dir).order_items), cutoff)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.functions.expressions import month_label
 from ledgerline.operators import sales, staging
 from ledgerline.operators.staging import ORDER_COLUMNS
 from ledgerline.plans import models as model_build
@@ -24,7 +25,8 @@ from ledgerline.sources.catalog import (
     scan_table as read_table,
 )
 from ledgerline.sources.raw import STORE_TABLES, RawLayer
-from ledgerline.sources.sinks import fold_identifiers, folded_target
+from ledgerline.sources.sinks import CatalogTarget, fold_identifiers, folded_target
+from ledgerline.sources.synced import SyncedTable
 
 WAREHOUSE_DATABASE = "analytics"
 WAREHOUSE_SCHEMA = "raw"
@@ -93,6 +95,11 @@ def load_fold_identifiers(spark: SparkSession, raw_dir: str, source: str = "prod
     return target.read(table)
 
 
+def synced_orders(target: CatalogTarget) -> SyncedTable:
+    """A copy of the orders table in monthly parts, to be synced with its source."""
+    return SyncedTable(target, "store_orders", month_label("created_at"))
+
+
 def load_row_count(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows read by each of the eight table loads, as the loader reports them."""
     raw = RawLayer(spark, raw_dir)

@@ -41,6 +41,7 @@ from ledgerline.sources.catalog import (
     register_parquet_table,
     scan_columns,
 )
+from ledgerline.sources.origins import Source, as_source
 from ledgerline.sources.raw import STORE_TABLES, table_path
 from ledgerline.sources.sinks import CatalogTarget, Target, fold_identifiers, folded_target
 
@@ -138,12 +139,15 @@ def replicate_manifest(spark: SparkSession, read: Callable[[str], DataFrame],
     return load_tables(spark, read, [t for t, _ in manifest], target, dict(manifest))
 
 
-def replicate_schema(spark: SparkSession, source_namespace: str,
-                     target: Target) -> DataFrame:
-    """Copy every base table of ``source_namespace`` whole, replacing each target."""
+def replicate_schema(spark: SparkSession, source: str | Source, target: Target) -> DataFrame:
+    """Copy every base table of ``source`` whole, replacing each target.
+
+    ``source`` is a catalog namespace or anything that lists and reads tables,
+    such as a database.
+    """
+    source = as_source(spark, source)
     target.ensure()
-    tables = discover_tables(spark, source_namespace)
-    return load_tables(spark, catalog_reader(spark, source_namespace), tables, target)
+    return load_tables(spark, source.read, source.tables(), target)
 
 
 def warehouse_target(spark: SparkSession, database: str, schema: str,
@@ -156,7 +160,7 @@ def warehouse_target(spark: SparkSession, database: str, schema: str,
     return CatalogTarget(spark, f"{database.upper()}__{schema.upper()}", location)
 
 
-def replicate_isolated(spark: SparkSession, source_namespace: str, database: str,
+def replicate_isolated(spark: SparkSession, source: str | Source, database: str,
                        schema: str, location: str, strict: bool = True,
                        parallel: int = 4, target: Target | None = None) -> DataFrame:
     """Copy every base table to ``DATABASE.SCHEMA.TABLE`` by empty-and-reload.
@@ -166,21 +170,22 @@ def replicate_isolated(spark: SparkSession, source_namespace: str, database: str
     ``parallel`` tables are copied at once, each as its own Spark job. With
     ``strict`` the run raises :class:`ReplicationFailed` afterwards if any
     table failed; otherwise the report is returned either way. ``target`` puts
-    the copies elsewhere than in the catalog, such as in a database.
+    the copies elsewhere than in the catalog, such as in a database. ``source`` is
+    as for :func:`replicate_schema`.
     """
+    source = as_source(spark, source)
     target = target or warehouse_target(spark, database, schema, location)
     target.ensure()
-    read = catalog_reader(spark, source_namespace)
 
     def copy(table: str) -> tuple:
         name = folded_target(database, schema, table)
         try:
-            rows = target.truncate_load(fold_identifiers(read(table)), table.upper())
+            rows = target.truncate_load(fold_identifiers(source.read(table)), table.upper())
             return (table, name, "loaded", rows, None)
         except Exception as exc:
             return (table, name, "failed", None, f"{type(exc).__name__}: {exc}")
 
-    tables = discover_tables(spark, source_namespace)
+    tables = source.tables()
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         report = list(pool.map(copy, tables))
     failed = [r[0] for r in report if r[2] == "failed"]
