@@ -12,13 +12,13 @@ what chance gives.
 from __future__ import annotations
 
 import base64
+import functools
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from ledgerline.llm import arrays
 
@@ -104,58 +104,33 @@ def likeness(left: str, right: str) -> float:
     return float(min(1.0, np.average(np.where(best >= CUTOFF, best, 0), weights=sizes_a[:, 0])))
 
 
-def _fingerprints(texts: pd.Series) -> pd.Series:
-    return texts.map(fingerprint)
+def _comparer(texts: list[str]):
+    """A function for mapInArrow: (row, prints, likeness) for (row, texts)."""
 
+    def compare(batches):
+        known = functools.lru_cache(maxsize=8)(fingerprint)  # a text often comes back in the next row
+        for batch in batches:
+            prints = [[known(text.as_py() or "") for text in row] for row in zip(*(batch.column(name) for name in texts))]
+            near = [[likeness(first, other) for other in rest] for first, *rest in prints]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(prints, pa.list_(pa.string())), pa.array(near, pa.list_(pa.float64()))],
+                                             ["row", "prints", "near"])
 
-def _likeness(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([likeness(a, b) for a, b in zip(left, right)], dtype=float)
+    return compare
 
 
-fingerprint_of = F.pandas_udf(_fingerprints, StringType())
-likeness_of = F.pandas_udf(_likeness, DoubleType())
+def compare_texts(rows: DataFrame, text_col: str = "text", other_cols: list[str] | None = None) -> DataFrame:
+    """``rows`` with fingerprints in place of texts, and how like the first text the others are.
 
-
-def _with_next(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, WindowSpec]:
-    """Rows (id, text, late, bucket) in id buckets, and the order within a bucket.
-
-    Each bucket also gets the next bucket's first row, marked ``late``, so that
-    every row finds its successor without a shuffle of the whole order; the
-    last bucket gets the first row of all.
-    """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
-                       F.col(id_col).cast("double").alias("place"))
-    count = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = rows.approxQuantile("place", [i / count for i in range(1, count)], 0.25 / count)
-    cut = Bucketizer(splits=[-float("inf"), *sorted(set(bounds or [0.0])), float("inf")], inputCol="place", outputCol="range", handleInvalid="keep")
-    rows = (cut.transform(rows).withColumn("key", F.xxhash64("text"))
-            .select("id", "key", "text", F.when(F.col("place").isNull(), -1).otherwise(F.col("range")).cast("int").alias("bucket")))
-    # One row for each bucket from here on.
-    heads = rows.groupBy("bucket").agg(F.min(F.struct("id", "key")).alias("head"))
-    in_order = Window.orderBy("bucket")
-    heads = heads.select("head", F.coalesce(F.lag("bucket").over(in_order), F.max("bucket").over(Window.partitionBy())).alias("before"))
-    borrowed = (rows.join(F.broadcast(heads), F.col("id").eqNullSafe(F.col("head.id")) & (F.col("key") == F.col("head.key")))
-                .select("id", "key", "text", F.col("before").alias("bucket"), F.lit(1).alias("late")))
-    return rows.withColumn("late", F.lit(0)).unionByName(borrowed), Window.partitionBy("bucket").orderBy("late", "id", "key")
-
-
-def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprints of each text, of an edited copy, and their likeness.
-
-    In the copy, the last quarter of the characters gives way to as many from
-    the start of the next text by id; the first text follows the last. Returns
-    (id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
-    near_next) for each row. A null text counts as empty; rows with a null id
-    come first, and rows with equal ids follow each other in a fixed order.
+    ``text_col`` becomes ``fingerprint``; each of ``other_cols`` becomes
+    ``{name}_fingerprint`` and ``near_{name}``, from 0 to 1. Equal texts have equal
+    fingerprints. A null text counts as empty. Rows stay where they are.
     """
-    rows, order = _with_next(docs, id_col, text_col)
-    size = F.length("text")
-    tail = F.floor(size / 4).cast("int")
-    edited = F.concat(F.left("text", size - tail), F.left(F.coalesce(F.lead("text").over(order), F.lit("")), tail))
-    prints = (rows.withColumn("edited", edited)
-              .select("id", "key", "late", "bucket", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                      fingerprint_of("text").alias("fingerprint"), fingerprint_of("edited").alias("edited_fingerprint"))
-              .withColumn("next", F.lead("fingerprint").over(order)).where("late = 0"))
-    return prints.select(F.col("id").alias(id_col), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                         likeness_of("fingerprint", "edited_fingerprint").alias("near_edited"),
-                         likeness_of("fingerprint", "next").alias("near_next"))
+    other_cols = other_cols or []
+    names = [f"t{i}" for i in range(len(other_cols) + 1)]
+    kept = [c for c in rows.columns if c not in (text_col, *other_cols)]
+    packed = rows.select(F.struct(F.lit(0).alias("_"), *[rows[c] for c in kept]).alias("row"),
+                         *[rows[c].alias(name) for c, name in zip([text_col, *other_cols], names)])
+    found = packed.mapInArrow(_comparer(names), packed.select("row").schema.add("prints", ArrayType(StringType())).add("near", ArrayType(DoubleType())))
+    return found.select(*[F.col("row")[c].alias(c) for c in kept], F.col("prints")[0].alias("fingerprint"),
+                        *[F.col("prints")[i].alias(f"{c}_fingerprint") for i, c in enumerate(other_cols, 1)],
+                        *[F.col("near")[i].alias(f"near_{c}") for i, c in enumerate(other_cols)])

@@ -25,7 +25,10 @@ LARGE = 16
 
 #: Items of each large tile that all its items are compared with at a turn.
 PIVOTS = 4
-TURNS = 2
+
+#: Turns end when the pairs that are left are at most this many for each item, or
+#: when a turn leaves most of them.
+PAIRS_LEFT = 2
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -86,7 +89,8 @@ def linked_groups(tiles: DataFrame, traits: DataFrame, may_link: Callable[[str,
 
     links = groups = None
     large = members.where(F.col("n") > LARGE).withColumn("leader", F.col("item"))
-    for turn in range(TURNS):
+    turn, pairs_left, items = 0, None, traits.count()
+    while True:
         # XOR with a number reorders hashes, so each number gives a tile another lowest item.
         orders = [((turn * PIVOTS + i) * 0x9E3779B97F4A7C15 + (i << 61)) % (1 << 64) - (1 << 63) for i in range(PIVOTS)]
         pivots = large.groupBy("tile").agg(*[F.min(F.col("item").bitwiseXOR(F.lit(n))).alias(f"p{i}") for i, n in enumerate(orders)])
@@ -98,8 +102,13 @@ def linked_groups(tiles: DataFrame, traits: DataFrame, may_link: Callable[[str,
         found = verify(stored(bounded(pairs), "pairs"))
         links = stored(found if links is None else links.unionAll(found), "links")
         groups = connected_groups(links)
-        if turn + 1 < TURNS:
-            large = stored(still_open(large.drop("leader"), groups), "tiles")
+        large = stored(still_open(large.drop("leader"), groups), "tiles")
+        # Pairs of different groups within tiles: all pairs without those inside the groups.
+        sizes = large.groupBy("tile", "leader").count().groupBy("tile").agg(F.sum("count").cast("double").alias("all"), F.sum(F.pow("count", F.lit(2))).alias("own"))
+        before, pairs_left = pairs_left, sizes.agg(F.sum((F.col("all") * F.col("all") - F.col("own")) / 2)).first()[0] or 0
+        turn += 1
+        if pairs_left <= PAIRS_LEFT * items or before is not None and pairs_left > before / 2:
+            break
 
     # All pairs of what shares a tile but no group yet.
     rows = stored(still_open(members, groups).withColumn("shares", F.ceil(F.col("n") / SHARE).cast("int")).join(traits, "item"), "tiles")

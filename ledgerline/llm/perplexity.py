@@ -9,8 +9,9 @@ training documents.
 The corpus has more bigrams than rows can carry well, so documents are packed
 into chunks. A chunk asks for the counts of its distinct n-grams in sorted
 arrays; each task adds up one range of n-gram hashes over all chunks and
-answers in the same order. Both sides grow with the corpus, and no task holds
-more than a chunk or a range.
+answers in the same order. No task holds more than a chunk or a range. Ranges
+in which a chunk has no n-gram get no row from it, so there are never more rows
+than n-grams.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import arrays
 from ledgerline.llm.storage import stored
 
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 2 << 20
 RANGE_BYTES = 12 << 20  # text for each range of hashes
 BUCKETS = 48  # contexts by the bits of their count
 STEPS = 8  # bins for each factor of two of a probability
@@ -89,10 +90,11 @@ def _asker(ranges: int):
                 own = np.repeat(np.array(batch.column("train")[row].values.to_numpy(zero_copy_only=False), bool), np.diff(firsts))
                 counts = np.bincount(places, weights=np.concatenate([own, own]), minlength=len(keys)).astype(np.uint32)
                 cuts = np.searchsorted(keys >> np.uint64(32), (np.arange(ranges + 1) << 32) // ranges)
-                parts = list(zip(cuts[:-1], cuts[1:]))
+                full = np.flatnonzero(np.diff(cuts))
+                parts = list(zip(cuts[full], cuts[full + 1]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(ranges), pa.int32()), pa.array([batch.column("chunk")[row].as_py()] * ranges, pa.int64()),
-                     pa.array([batch.column("tune")[row].as_py()] * ranges), arrays.as_binary([keys[a:b] for a, b in parts]),
+                    [pa.array(full, pa.int32()), pa.array([batch.column("chunk")[row].as_py()] * len(full), pa.int64()),
+                     pa.array([batch.column("tune")[row].as_py()] * len(full)), arrays.as_binary([keys[a:b] for a, b in parts]),
                      arrays.as_binary([counts[a:b] for a, b in parts])], ["part", "chunk", "tune", "keys", "counts"])
 
     return ask

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import contamination, fingerprints, html, jaccard, languages, lines, mixing, perplexity, ranking, token_files, tokens, urls
+from ledgerline.llm import contamination, html, jaccard, languages, lines, mixing, perplexity, ranking, token_files, tokens, urls
 from ledgerline.session import run_folder
 
 #: Host, path and verdict of the URL rules in use.
@@ -39,11 +39,6 @@ def fold(id_col: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(folds))
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents and of edited copies, with their likeness."""
-    return fingerprints.fingerprint_edits(read(spark, folder, "documents"))
-
-
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of all documents under the byte-level BPE vocabulary in TOKENIZER_DIR."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -29,7 +29,7 @@ KEPT_WORDS = 500_000  # distinct words that a task counts before it hands them o
 WORD_LETTERS = 1 << 16  # letters of words whose edits a task finds at once
 
 #: The symbols of the reduced alphabet, and the one for each lower-case or accented letter.
-SYMBOLS = "012345"
+SYMBOLS = "01234567"
 _LATIN = [*range(0x61, 0x7B), *range(0xC0, 0x100)]
 _REDUCED = "".join(map(chr, _LATIN)), "".join(SYMBOLS[zlib.crc32(bytes([code])) % len(SYMBOLS)] for code in _LATIN)
 

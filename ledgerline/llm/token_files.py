@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from ledgerline.llm import arrays
 
 FILE_TOKENS = 4 << 20  # a file is closed at this many tokens; a longer text has a file of its own
-KNOWN_BYTES = 96 << 20  # memory for words whose ids a task remembers
+KNOWN_BYTES = 256 << 20  # memory for words whose ids a worker process remembers
+BROADCAST_FILES = 500_000  # starts of so many files, about 20 MB, are sent to all tasks
 RANK_BITS = 512  # bits for each entry of a rank directory
 _SPACE = re.compile(rb"\s")
+#: ASCII letters, then ASCII punctuation but the apostrophe.
+_LETTERS_FIRST = re.compile(rb"([A-Za-z]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 def _padded(values: np.ndarray) -> bytes:
@@ -95,47 +98,65 @@ def _pieces(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
     yield text[at:]
 
 
-def _encoder(tokenizer_json: str):
-    """A function from a text's bytes to those of its ids, four for each.
+class WordIds:
+    """The token ids of words, remembered by their spelling.
 
-    The tokenizer must treat what white space parts on its own.
+    As the value of a broadcast it lives as long as a worker process, so tasks
+    that follow each other need not encode their common words again.
     """
-    import os
 
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    known: dict[bytes, bytes] = {}
-    held = 0
-
-    def encode(text: bytes) -> bytes:
-        nonlocal held
-        parts = []
+    def __init__(self, tokenizer_json: str) -> None:
+        self._json, self._tokenizer = tokenizer_json, None
+        self._known: dict[bytes, bytes] = {}
+        self._held = 0
+
+    def __reduce__(self):
+        return WordIds, (self._json,)
+
+    def _add(self, words: list[bytes], ids: list[bytes]) -> None:
+        self._known.update(zip(words, ids))
+        self._held += sum(map(len, words)) + sum(map(len, ids)) + 200 * len(words)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Letters and the punctuation after them are encoded apart, as the tokenizer parts them."""
+        parts = [_LETTERS_FIRST.fullmatch(word) for word in words]
+        parts = [match.groups() if match else (word, b"") for match, word in zip(parts, words)]
+        parts = [(start.lower() if start.isalpha() else start, end) for start, end in parts]
+        new = list({part for pair in parts for part in pair}.difference(self._known))
+        coded = self._tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
+        self._add(new, [np.array(x.ids, "<u4").tobytes() for x in coded])
+        known = self._known
+        self._add(words, [known[start] + known[end] if end else known[start] for start, end in parts])
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text, four bytes for each."""
+        if self._tokenizer is None:
+            import os
+
+            from tokenizers import Tokenizer
+
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
+            self._tokenizer = Tokenizer.from_str(self._json)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        ids = []
         for piece in _pieces(text):
+            if self._held > KNOWN_BYTES:
+                self._known.clear()
+                self._held = 0
             words = piece.split()
-            if new := list(set(words).difference(known)):
-                coded = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-                found = [np.array(x.ids, "<u4").tobytes() for x in coded]
-                known.update(zip(new, found))
-                held += sum(map(len, new)) + sum(map(len, found)) + 200 * len(new)
-            parts.append(b"".join(map(known.__getitem__, words)))
-            if held > KNOWN_BYTES:
-                known.clear()
-                held = 0
-        return b"".join(parts)
-
-    return encode
+            if new := list(set(words).difference(self._known)):
+                self._learn(new)
+            ids.append(b"".join(map(self._known.__getitem__, words)))
+        return b"".join(ids)
 
 
-def _writer(tokenizer_json: str, end_id: int | None):
+def _writer(word_ids, end_id: int | None):
     """A function for mapInArrow: documents (id, text) in order as contents of files."""
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def write(batches):
-        encode = _encoder(tokenizer_json)
+        encode = word_ids.value.encode
         names, ids, size, slot = [], [], 0, 0
 
         def close() -> pa.RecordBatch:
@@ -162,16 +183,16 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the token ids of all texts below ``folder``, in ascending order of ids.
 
-    ``tokenizer_file`` is the JSON file of a tokenizer that drops white space. No
-    special tokens are added but ``end_id``, which ends each document if given.
+    ``tokenizer_file`` is the JSON file of a tokenizer that ignores white space and
+    case and parts letters from punctuation. No special tokens are added but ``end_id``, which ends each document if given.
     A null text counts as empty. Document ids are whole numbers; rows without one
     come first, and rows with equal ids follow each other in a fixed order.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        tokenizer_json = file.read()
+        word_ids = docs.sparkSession.sparkContext.broadcast(WordIds(file.read()))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), F.crc32(F.col(text_col).cast("binary")).alias("tie"))
     in_order = texts.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "text")
-    files = in_order.mapInArrow(_writer(tokenizer_json, end_id), "slot int, tokens long, data binary")
+    files = in_order.mapInArrow(_writer(word_ids, end_id), "slot int, tokens long, data binary")
     # The text writer stores the bytes of a string as they are.
     (files.select(F.spark_partition_id().alias("part"), "slot", "tokens", F.col("data").cast("string"))
      .write.partitionBy("part", "slot", "tokens").text(folder))
@@ -203,5 +224,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # One row for each file, from its name alone.
     before = Window.orderBy("part", "slot").rowsBetween(Window.unboundedPreceding, -1)
     firsts = files.select(*place).select("part", "slot", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
+    if files.select("path").count() <= BROADCAST_FILES:
+        firsts = F.broadcast(firsts)
     found = files.select(*place[:2], "content").mapInArrow(_documents, "part int, slot int, doc_id long, start long, ids binary")
     return found.join(firsts, ["part", "slot"]).select("doc_id", (F.col("first") + F.col("start")).alias("start"), "ids")

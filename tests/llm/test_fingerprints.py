@@ -1,56 +1,32 @@
-"""Fingerprints: edited texts exactly, likeness by its order."""
+"""Fingerprints: equal for equal texts, alike for edited ones."""
 
-import hashlib
-
-import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import fingerprints, queries
 from tests.llm import cases
 
 
-def _edited(rows):
-    """The hash of each edited text, by id; ids must be distinct."""
-    rows = sorted((i, text or "") for i, text in rows)
-    found = {}
-    for (i, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
-        tail = len(text) // 4
-        found[i] = len(text), hashlib.sha256((text[:len(text) - tail] + after[:tail]).encode()).hexdigest()
-    return found
-
-
-@pytest.mark.parametrize("partitions", ["1", "8", "40"])
-def test_edited_texts(spark, partitions):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
-    try:
-        texts = cases.odd_texts() + [" ".join(cases.words(i, 5 + i)) for i in range(150)]
-        docs = cases.documents(spark, texts, clash=True)
-        got = {r.doc_id: (r.n_chars, r.edited_sha256) for r in fingerprints.fingerprint_edits(docs).collect()}
-        assert got == _edited(enumerate(texts))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
 def test_likeness_tells_edits_from_other_texts(spark, sf001):
-    docs = queries.read(spark, sf001, "documents")
-    rows = queries.document_fingerprints(spark, sf001).collect()
-    assert {r.doc_id: (r.n_chars, r.edited_sha256) for r in rows} == _edited((r.doc_id, r.text) for r in docs.collect())
-    assert all(0 <= x <= 1 for r in rows for x in (r.near_edited, r.near_next))
-    long = [r for r in rows if r.n_chars >= 400]
-    assert sum(r.near_edited > 0.4 for r in long) >= 0.97 * len(long)
-    assert sum(r.near_next < 0.3 for r in long) >= 0.97 * len(long)
+    """Made-up edits: the last quarter of a text is cut off, or its words are turned around."""
+    docs = queries.read(spark, sf001, "documents").where("length(text) >= 400").select(
+        "doc_id", "text", F.expr("left(text, length(text) * 3 div 4)").alias("cut"), F.expr("reverse(text)").alias("other"))
+    rows = fingerprints.compare_texts(docs, "text", ["cut", "other"]).collect()
+    assert all(0 <= x <= 1 for r in rows for x in (r.near_cut, r.near_other))
+    assert sum(r.near_cut > 0.4 for r in rows) >= 0.97 * len(rows)
+    assert sum(r.near_other < 0.3 for r in rows) >= 0.97 * len(rows)
 
 
 def test_equal_texts_and_odd_rows(spark):
-    docs = cases.odd_documents(spark)
-    rows = fingerprints.fingerprint_edits(docs).collect()
-    assert len(rows) == docs.count()
-    prints = {}
+    docs = cases.odd_documents(spark).withColumn("other", F.lit(None).cast("string"))
+    found = fingerprints.compare_texts(docs, "text", ["other"])
+    assert found.columns == [*(c for c in docs.columns if c not in ("text", "other")), "fingerprint", "other_fingerprint", "near_other"]
+    rows, prints = found.collect(), {}
+    assert len(rows) == docs.count() and all(r.near_other == (r.fingerprint == "") for r in rows)
     for r in rows:
         if r.doc_id is not None and r.doc_id > 10:
             prints.setdefault(r.fingerprint, []).append(r.doc_id)
     assert sorted(map(sorted, prints.values())) == [[11, 12, 13]]
-    assert fingerprints.fingerprint_edits(docs.limit(0)).count() == 0
+    assert fingerprints.compare_texts(docs.limit(0)).count() == 0
 
 
 def test_comparing_fingerprints():
