@@ -1,27 +1,33 @@
 """Remove lines that repeat, exactly or nearly, across documents.
 
 Lines are compared as word sequences, A-Z in lower case and without
-punctuation; in scripts without spaces each character is a word. An edit of one word changes at most two pairs of neighbouring
-words, so near copies share some of their pairs. If every line takes its pairs
-in one common order, rare ones first, two near copies have one in common among
-the first few of each: lines meet there, and none is missed. Those that meet
-are compared by the edit distance of their words. Of each group of linked lines
-the first occurrence stays.
+punctuation; in scripts without spaces each character is a word. An edit of one
+word changes at most two pairs of neighbouring words, so near copies share some
+of their pairs. If every line takes its pairs in one common order, rare ones
+first, two near copies have one in common among the first few of each: lines
+meet there, and none is missed. Those that meet are compared by the edit
+distance of their words. Of each group of linked lines the first occurrence
+stays.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import arrays
 from ledgerline.llm.linking import linked_groups
+from ledgerline.llm.postings import shared_keys
 from ledgerline.llm.storage import stored
 
 PARITY = [f"parity{i}" for i in range(4)]
 
+#: Words are told apart by this many codes, each of which is a character of UTF-16.
+CODES, FIRST_CODE = 50_000, 0x100
+
 
 def _edits(words, percent: int):
     """The most edits between near copies of which the longer one has ``words`` words."""
@@ -35,36 +41,64 @@ def _parities(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(flips, at, axis=0)
 
 
-def _meeting_grams(words: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, percent: int) -> pa.ListArray:
-    """The first word pairs of each line: near copies have one of them in common.
+def _coded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The items of a batch, their numbers of words, and all words one after the other."""
+    data, offsets = arrays.binary_column(batch, "coded")
+    return batch.column("item").to_numpy().view(np.uint64), np.diff(offsets) // 2, arrays.mix(data.view("<u2").astype(np.uint64) + np.uint64(1))
+
+
+def _code_counts(batches):
+    """For mapInArrow: how often each code of a word occurs in the lines of a task."""
+    counts = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        counts += np.bincount(arrays.binary_column(batch, "coded")[0].view("<u2"), minlength=1 << 16)
+    codes = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), pa.array(counts[codes])], ["code", "n"])
+
 
-    Pairs are ordered by their length, as long words are rare. With k edits, at
-    most 2k pairs of a line are missing in its near copy, so the first common
-    pair is among the first 2k + 1 of both. If the copy is longer by a word, that
-    word splits only one pair. Below 67 percent edits could leave no pair whole,
-    and single words take their place.
+def _meeting_grams(percent: int, rarity: np.ndarray):
+    """A function from a batch of lines to the first word pairs of each: near copies have one of them in common.
+
+    Pairs go by the counts of their words' codes. With k edits, at most 2k pairs of a line are missing
+    in its near copy, so the first common pair is among the first 2k + 1 of both. If
+    the copy is longer by a word, that word splits only one pair. Below 67 percent
+    edits could leave no pair whole, and single words take their place.
     """
     n = 2 if percent > 66 else 1
-    line_of = np.repeat(np.arange(len(sizes)), sizes)
-    inside = line_of[n - 1:] == line_of[:len(line_of) - n + 1]
-    length = np.minimum(lengths if n == 1 else lengths[1:] + lengths[:-1], 255)[inside].astype(np.uint64)
-    grams = (np.uint64(255) - length) << np.uint64(56) | arrays.ngrams(words, n)[inside] >> np.uint64(8)
-    line_of = line_of[:len(inside)][inside]
-    order = np.lexsort((grams, line_of))
-    grams, line_of = grams[order], line_of[order]
-    new = np.ones(len(grams), bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (line_of[1:] != line_of[:-1])
-    grams, line_of = grams[new], line_of[new]
-    lost = np.maximum(n * _edits(sizes, percent), n * _edits(sizes + 1, percent) - 1)
-    first = np.arange(len(grams)) - np.searchsorted(line_of, line_of) <= lost[line_of]
-    ends = np.searchsorted(line_of[first], np.arange(len(sizes) + 1))
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[first].view(np.int64)))
-
-
-def _line_finder(min_words: int, min_letters: int, percent: int):
+
+    def grams_of(batch):
+        items, sizes, words = _coded(batch)
+        ranks = rarity[arrays.binary_column(batch, "coded")[0].view("<u2")]
+        line_of = np.repeat(np.arange(len(sizes)), sizes)
+        inside = line_of[n - 1:] == line_of[:len(line_of) - n + 1]
+        ranks = (ranks if n == 1 else ranks[1:] + ranks[:-1])[inside]
+        grams, line_of = ranks << np.uint64(56) | arrays.ngrams(words, n)[inside] >> np.uint64(8), line_of[:len(inside)][inside]
+        order = np.lexsort((grams, line_of))
+        grams, line_of = grams[order], line_of[order]
+        new = np.ones(len(grams), bool)
+        new[1:] = (grams[1:] != grams[:-1]) | (line_of[1:] != line_of[:-1])
+        grams, line_of = grams[new], line_of[new]
+        lost = np.maximum(n * _edits(sizes, percent), n * _edits(sizes + 1, percent) - 1)
+        first = np.arange(len(grams)) - np.searchsorted(line_of, line_of) <= lost[line_of]
+        # The order of pairs must not crowd the lowest hashes, by which tasks part them.
+        return items, line_of[first], arrays.mix(grams[first])
+
+    return grams_of
+
+
+def _traits(batches):
+    """For mapInArrow: the number of words and the parities of each line."""
+    for batch in batches:
+        items, sizes, words = _coded(batch)
+        if len(items):
+            parities = _parities(words, np.concatenate([[0], np.cumsum(sizes)[:-1]])).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("item"), pa.array(sizes, pa.int32()), *map(pa.array, parities.T.copy())], ["item", "words", *PARITY])
+
+
+def _line_finder(min_words: int, min_letters: int, coded: bool):
     """A function for mapInArrow: one row for each line of at least ``min_words`` words or ``min_letters`` letters.
 
-    ``coded`` has one character for each word, so that edit distances count words.
+    ``coded`` adds two bytes for each word, a hash that can stand for a character.
     """
 
     def find(batches):
@@ -88,20 +122,32 @@ def _line_finder(min_words: int, min_letters: int, percent: int):
             inside = np.repeat(first - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
             kept, at = words.hashes[inside], np.concatenate([[0], np.cumsum(sizes)[:-1]])
             place = (np.arange(len(kept)) - np.repeat(at, sizes)).astype(np.uint64)
-            grams = _meeting_grams(kept, (words.ends - words.starts)[inside], sizes, percent)
-            parities = _parities(kept, at).view(np.int64)
             names = arrays.mix(np.add.reduceat(arrays.mix(kept + place * np.uint64(0x9E3779B97F4A7C15)), at))
-            codes = (0x4E00 + kept % np.uint64(20000)).astype("<u2").tobytes().decode("utf-16-le")
-            coded = [codes[a:a + n] for a, n in zip(at, sizes)]
             rows = batch.select(["id", "text_key"]).take(pa.array(text_of[long]))
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(number[long], pa.int32()), pa.array(names.view(np.int64)),
-                 pa.array(sizes, pa.int32()), *map(pa.array, parities.T.copy()), grams, pa.array(coded)],
-                ["id", "text_key", "number", "item", "words", *PARITY, "grams", "coded"])
+            found = [*rows.columns, pa.array(number[long], pa.int32()), pa.array(names.view(np.int64))]
+            if coded:
+                codes = (FIRST_CODE + (kept >> np.uint64(40)) % np.uint64(CODES)).astype("<u2")
+                found.append(arrays.as_binary([codes[a:a + n] for a, n in zip(at, sizes)]))
+            yield pa.RecordBatch.from_arrays(found, ["id", "text_key", "number", "item", "coded"][:len(found)])
 
     return find
 
 
+def _without_lines(batches):
+    """For mapInArrow: (row, text, removed_lines) for (row, text, gone), where ``gone`` has the numbers of lines to remove."""
+    for batch in batches:
+        texts, gone = batch.column("text"), batch.column("gone")
+        sizes = pc.fill_null(pc.list_value_length(gone), 0)
+        changed = np.flatnonzero(sizes.to_numpy())
+        rest = []
+        for i in changed:
+            lost = set(gone[i].as_py())
+            rest.append("\n".join(line for number, line in enumerate(texts[i].as_py().split("\n")) if number not in lost))
+        mask = np.zeros(len(texts), bool)
+        mask[changed] = True
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pc.replace_with_mask(texts, mask, pa.array(rest, texts.type)), sizes], ["row", "text", "removed_lines"])
+
+
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80, min_letters: int = 10,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with shortened texts, and ``removed_lines``.
@@ -114,11 +160,19 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80,
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("binary").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    parities = ", ".join(f"{name} long" for name in PARITY)
-    lines = stored(texts.mapInArrow(_line_finder(min_words, min_letters, percent), f"id {id_type}, text_key long, number int, item long, words int, {parities}, grams array<long>, coded string"), "lines")
+    schema = f"id {id_type}, text_key long, number int, item long"
+    lines = stored(texts.mapInArrow(_line_finder(min_words, min_letters, False), schema), "lines")
     place = F.struct("id", "text_key", "number")
-    traits = ["words", *PARITY]
-    items = stored(lines.groupBy("item").agg(F.min(F.struct(place.alias("first"), *traits, "grams")).alias("line")).select("item", "line.*"), "items")
+    coded = texts.mapInArrow(_line_finder(min_words, min_letters, True), f"{schema}, coded binary")
+    items = stored(coded.groupBy("item").agg(F.min(F.struct(place.alias("first"), "coded")).alias("line")).select("item", "line.*"), "items")
+    counts = np.ones(1 << 16)
+    for code, n in items.select("coded").mapInArrow(_code_counts, "code int, n long").groupBy("code").agg(F.sum("n")).collect():  # a row for each code
+        counts[code] = n
+    rarity = np.minimum(np.log2(counts) * 3, 120).astype(np.uint64)
+    total = items.agg(F.sum(F.octet_length("coded") / 2 * (2 - percent / 50) + 1)).first()[0] or 0  # about the word pairs to compare
+    tiles = stored(shared_keys(items.select("item", "coded"), _meeting_grams(percent, rarity), int(total)), "tiles")
+    compared = items.join(tiles.select("item").distinct(), "item", "left_semi").select("item", "coded")
+    traits = stored(compared.mapInArrow(_traits, "item long, words int, " + ", ".join(f"{name} long" for name in PARITY)), "traits")
 
     def may_link(left: str, right: str) -> Column:
         most = f"greatest({left}.words, {right}.words) * {100 - percent} div 100"
@@ -127,23 +181,20 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80,
 
     def verify(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-        samples = items.join(wanted, "item").select(F.col("item").alias("wanted"), "first")
-        words = stored(lines.join(samples, (F.col("item") == F.col("wanted")) & place.eqNullSafe(F.col("first")))
-                       .select("item", "coded").distinct(), "line_words")
+        words = stored(items.join(wanted, "item").select("item", F.decode("coded", "UTF-16LE").alias("coded")), "line_words")
         both = (pairs.join(words.select(F.col("item").alias("a"), F.col("coded").alias("left")), "a")
                 .join(words.select(F.col("item").alias("b"), F.col("coded").alias("right")), "b")
                 .withColumn("most", F.floor(F.greatest(F.length("left"), F.length("right")) * (100 - percent) / 100).cast("int")))
         return both.where("levenshtein(left, right, most) >= 0").select("a", "b")
 
-    groups = linked_groups(items.select("item", F.explode("grams").alias("tile")), items.select("item", *traits), may_link, verify)
+    groups = linked_groups(tiles, traits, may_link, verify)
     placed = items.select("item", "first").join(groups, "item", "left").withColumn("leader", F.coalesce("leader", "item"))
     kept = placed.groupBy("leader").agg(F.min("first").alias("kept"))
-    kept = stored(placed.join(kept, "leader").select("item", "kept"), "kept_lines")
+    kept = stored(placed.join(kept, "leader").select("item", "kept"), "kept_lines", instead_of=items)
     gone = (lines.select("id", "text_key", "number", "item").join(kept, "item").where(~place.eqNullSafe(F.col("kept")))
             .groupBy(F.col("id").alias("gone_id"), F.col("text_key").alias("gone_key")).agg(F.collect_set("number").alias("gone")))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
-    text = F.col("row")[text_col]
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
-    return (rows.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("text_key") == F.col("gone_key")), "left")
-            .select(*[F.when(F.col("gone").isNull(), text).otherwise(rest).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns],
-                    F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines")))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != text_col], F.lit(0).alias("_")).alias("row"),
+                       F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    rows = rows.join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("text_key") == F.col("gone_key")), "left").select("row", "text", "gone")
+    rest = rows.mapInArrow(_without_lines, rows.select("row", "text", F.lit(0).alias("removed_lines")).schema)
+    return rest.select(*[F.col("text") if c == text_col else F.col("row")[c].alias(c) for c in docs.columns], "removed_lines").withColumnRenamed("text", text_col)

@@ -56,7 +56,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
                  .select(F.explode(F.array(F.struct("item", F.col("low").alias("leader")),
                                            F.struct(F.col("leader").alias("item"), F.col("low").alias("leader")))).alias("e"))
                  .select("e.*").where("item <> leader").distinct())
-        edges = stored(small, "edges")
+        edges = stored(small, "edges", instead_of=edges)
         after = state(edges)
         if after == before:
             break

@@ -29,8 +29,7 @@ def test_near_copies(spark):
     texts = [" ".join(words) for words in own + changed]
     rows = {r.doc_id: r for r in lines.drop_repeated_lines(cases.documents(spark, texts)).collect()}
     assert all(rows[i].removed_lines == 0 for i in range(60))  # unlike lines and first occurrences
-    found = sum(rows[i].removed_lines for i in range(60, 120))
-    assert found >= 30
+    assert all(rows[i].removed_lines == 1 for i in range(60, 120))
 
 
 def test_no_near_copy_is_missed(spark):
@@ -84,3 +83,9 @@ def test_odd_rows(spark):
     assert rest.columns == [*docs.columns, "removed_lines"] and rest.count() == docs.count()
     assert sorted(r.doc_id for r in rest.where("removed_lines > 0").collect()) == [12, 13]
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_text_of_very_many_repeated_lines(spark):
+    line = " ".join(cases.words(9, 8))
+    row = lines.drop_repeated_lines(cases.documents(spark, ["\n".join([line] * 100_000 + ["end"])])).first()
+    assert (row.text, row.removed_lines) == (f"{line}\nend", 99_999)
