@@ -2,10 +2,10 @@
 
 Lines are compared as word sequences, A-Z in lower case and without
 punctuation; in scripts without spaces each character is a word. An edit of one
-word changes at most two pairs of neighbouring words, so near copies share some
-of their pairs. If every line takes its pairs in one common order, rare ones
-first, two near copies have one in common among the first few of each: lines
-meet there, and none is missed. Those that meet are compared by the edit
+word changes at most three runs of three words, so near copies share some of
+their runs. If every line takes its runs in one common order, rare ones first,
+two near copies have one in common among the first few of each: lines meet
+there, and none is missed. Those that meet are compared by the edit
 distance of their words. Of each group of linked lines the first occurrence
 stays.
 """
@@ -56,32 +56,60 @@ def _code_counts(batches):
     yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), pa.array(counts[codes])], ["code", "n"])
 
 
+def _lost(sizes: np.ndarray, n: int, percent: int) -> np.ndarray:
+    """The most n-word runs of a line that can be missing in a near copy.
+
+    An edit breaks up to n runs, but a word that only the copy has breaks one less.
+    """
+    return np.max([n * _edits(sizes + more, percent) - more for more in range(n)], axis=0)
+
+
+def _run_lengths(percent: int) -> list[tuple[int, int, int]]:
+    """(n, shortest, longest): the lines that meet by runs of n words.
+
+    Long runs are rarer, but a short line may lose all of them. Lines around the
+    limit meet by both kinds.
+    """
+    sizes = np.arange(1, 1000)
+    kinds, most = [], 1 << 31
+    for n in (3, 2, 1):
+        failing = sizes[(sizes - n + 1 <= _lost(sizes, n, percent)) & (sizes >= n)]
+        least = int(failing.max(initial=n - 1)) + 1
+        if least < 900:
+            kinds.append((n, least, most))
+            most = (least - 1) * 100 // percent + 1
+        if least == 1:
+            break
+    return kinds
+
+
 def _meeting_grams(percent: int, rarity: np.ndarray):
-    """A function from a batch of lines to the first word pairs of each: near copies have one of them in common.
+    """A function from a batch of lines to the first word runs of each: near copies have one of them in common.
 
-    Pairs go by the counts of their words' codes. With k edits, at most 2k pairs of a line are missing
-    in its near copy, so the first common pair is among the first 2k + 1 of both. If
-    the copy is longer by a word, that word splits only one pair. Below 67 percent
-    edits could leave no pair whole, and single words take their place.
+    Runs go by the counts of their words' codes. If a near copy can miss m of a
+    line's runs, the first common one is among the first m + 1 of both.
     """
-    n = 2 if percent > 66 else 1
+    kinds = _run_lengths(percent)
 
-    def grams_of(batch):
-        items, sizes, words = _coded(batch)
-        ranks = rarity[arrays.binary_column(batch, "coded")[0].view("<u2")]
+    def runs(n, sizes, words, ranks, chosen):
         line_of = np.repeat(np.arange(len(sizes)), sizes)
-        inside = line_of[n - 1:] == line_of[:len(line_of) - n + 1]
-        ranks = (ranks if n == 1 else ranks[1:] + ranks[:-1])[inside]
-        grams, line_of = ranks << np.uint64(56) | arrays.ngrams(words, n)[inside] >> np.uint64(8), line_of[:len(inside)][inside]
+        inside = (line_of[n - 1:] == line_of[:len(line_of) - n + 1]) & chosen[line_of[n - 1:]]
+        rank = sum(ranks[i:len(ranks) - n + 1 + i] for i in range(n))[inside]
+        grams, line_of = rank << np.uint64(55) | arrays.ngrams(words, n)[inside] >> np.uint64(9), line_of[n - 1:][inside]
         order = np.lexsort((grams, line_of))
         grams, line_of = grams[order], line_of[order]
         new = np.ones(len(grams), bool)
         new[1:] = (grams[1:] != grams[:-1]) | (line_of[1:] != line_of[:-1])
         grams, line_of = grams[new], line_of[new]
-        lost = np.maximum(n * _edits(sizes, percent), n * _edits(sizes + 1, percent) - 1)
-        first = np.arange(len(grams)) - np.searchsorted(line_of, line_of) <= lost[line_of]
-        # The order of pairs must not crowd the lowest hashes, by which tasks part them.
-        return items, line_of[first], arrays.mix(grams[first])
+        first = np.arange(len(grams)) - np.searchsorted(line_of, line_of) <= _lost(sizes, n, percent)[line_of]
+        # The order of runs must not crowd the lowest hashes, by which tasks part them.
+        return line_of[first], arrays.mix(grams[first] + np.uint64(n))
+
+    def grams_of(batch):
+        items, sizes, words = _coded(batch)
+        ranks = rarity[arrays.binary_column(batch, "coded")[0].view("<u2")]
+        found = [runs(n, sizes, words, ranks, (sizes >= least) & (sizes <= most)) for n, least, most in kinds if len(words) >= n]
+        return items, *(np.concatenate(x) for x in zip(*found))
 
     return grams_of
 
@@ -168,8 +196,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80,
     counts = np.ones(1 << 16)
     for code, n in items.select("coded").mapInArrow(_code_counts, "code int, n long").groupBy("code").agg(F.sum("n")).collect():  # a row for each code
         counts[code] = n
-    rarity = np.minimum(np.log2(counts) * 3, 120).astype(np.uint64)
-    total = items.agg(F.sum(F.octet_length("coded") / 2 * (2 - percent / 50) + 1)).first()[0] or 0  # about the word pairs to compare
+    rarity = np.minimum(np.log2(counts) * 4, 170).astype(np.uint64)
+    total = items.agg(F.sum(F.octet_length("coded") / 2 * (3 - 3 * percent / 100) + 1)).first()[0] or 0  # about the word runs to compare
     tiles = stored(shared_keys(items.select("item", "coded"), _meeting_grams(percent, rarity), int(total)), "tiles")
     compared = items.join(tiles.select("item").distinct(), "item", "left_semi").select("item", "coded")
     traits = stored(compared.mapInArrow(_traits, "item long, words int, " + ", ".join(f"{name} long" for name in PARITY)), "traits")

@@ -4,7 +4,8 @@ Tasks pack the keys of many items into sorted arrays, one for each range of
 hashes. The arrays of a range meet in one task, which hands on the keys that at
 least two items have. Keys that many items share would fill that task; where a
 pack has more than ``COMMON`` items with a key, it sends only two of them there
-and hands on the others by itself.
+and hands on the others by itself. Within a range, 32 bits of a key are enough:
+two that agree by chance cost a comparison and nothing else.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ COMMON = 16
 
 
 def _packer(keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]], ranges: int):
-    """A function for mapInArrow: (part, sure, keys, items) with the packed arrays."""
+    """A function for mapInArrow: (part, home, sure, keys, items) with the packed arrays.
+
+    ``home`` is the range of the keys, ``part`` the task that gets them.
+    """
 
     def packed(parts: list[tuple[np.ndarray, np.ndarray]]):
         keys, items = (np.concatenate(x) for x in zip(*parts))
@@ -37,9 +41,9 @@ def _packer(keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np
             spread = np.arange(len(full)) * 7919 + int(keys[len(keys) // 2] % np.uint64(1 << 30))  # these need not meet
             bounds = list(zip(cuts[full], cuts[full + 1]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(spread % ranges if flag else full, pa.int32()), pa.array([flag] * len(full), pa.bool_()),
-                 pa.array([own[a:b].tobytes() for a, b in bounds], pa.binary()), pa.array([who[a:b].tobytes() for a, b in bounds], pa.binary())],
-                ["part", "sure", "keys", "items"])
+                [pa.array(spread % ranges if flag else full, pa.int32()), pa.array(full, pa.int32()), pa.array([flag] * len(full), pa.bool_()),
+                 pa.array([own[a:b].astype(np.uint32).tobytes() for a, b in bounds], pa.binary()), pa.array([who[a:b].tobytes() for a, b in bounds], pa.binary())],
+                ["part", "home", "sure", "keys", "items"])
 
     def pack(batches):
         parts, size = [], 0
@@ -58,9 +62,10 @@ def _packer(keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np
 
 def _shared(table: pa.Table) -> pa.Table:
     """For applyInArrow: (tile, item) for the keys of a range that two items have."""
-    keys, items = ([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column(c)] for c in ("keys", "items"))
-    sure = np.repeat(table.column("sure").to_numpy(), [len(x) for x in keys])
-    keys, items = np.concatenate(keys), np.concatenate(items)
+    keys = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("keys")]
+    items = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("items")])
+    sure, home = (np.repeat(table.column(c).to_numpy(), [len(x) for x in keys]) for c in ("sure", "home"))
+    keys = home.astype(np.uint64) << np.uint64(32) | np.concatenate(keys)
     order = np.argsort(keys, kind="stable")
     open_ = order[~sure[order]]
     same = keys[open_][1:] == keys[open_][:-1]
@@ -77,5 +82,5 @@ def shared_keys(df: DataFrame, keys_of: Callable, total: int) -> DataFrame:
     An item must not have a key twice. ``total`` is about the number of keys.
     """
     ranges = max(1, -(-total // RANGE_KEYS))
-    packed = df.mapInArrow(_packer(keys_of, ranges), "part int, sure boolean, keys binary, items binary")
+    packed = df.mapInArrow(_packer(keys_of, ranges), "part int, home int, sure boolean, keys binary, items binary")
     return packed.groupBy("part").applyInArrow(_shared, "tile long, item long")

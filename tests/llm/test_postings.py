@@ -18,10 +18,10 @@ def test_shared_keys(spark, monkeypatch, pack):
     monkeypatch.setattr(postings, "RANGE_KEYS", 100)
     monkeypatch.setattr(postings, "COMMON", 3)
     df = spark.range(900).selectExpr("id AS item", "if(id % 3 = 0, 1, id + 10) AS a", "2000 + id % 450 AS b", "5000 + id AS c").repartition(5)
-    found = sorted((r.tile, r["item"]) for r in postings.shared_keys(df, _keys, 2700).collect())
-    keys = {}
+    found, expected = {}, {}
+    for row in postings.shared_keys(df, _keys, 2700).collect():
+        found.setdefault(row.tile, []).append(row["item"])
     for row in df.collect():
         for key in (row.a, row.b, row.c):
-            keys.setdefault(key, []).append(row["item"])
-    expected = [(int(np.array(k, np.uint64) * np.uint64(0x9E3779B97F4A7C15)), i) for k, own in keys.items() if len(own) > 1 for i in own]
-    assert found == sorted((k - (1 << 64) if k >= 1 << 63 else k, i) for k, i in expected)
+            expected.setdefault(key, []).append(row["item"])
+    assert sorted(map(sorted, found.values())) == sorted(sorted(own) for own in expected.values() if len(own) > 1)
