@@ -17,11 +17,11 @@ def test_shared_keys(spark, monkeypatch, pack):
     monkeypatch.setattr(postings, "PACK_KEYS", pack)
     monkeypatch.setattr(postings, "RANGE_KEYS", 100)
     monkeypatch.setattr(postings, "COMMON", 3)
-    df = spark.range(900).selectExpr("id AS item", "if(id % 3 = 0, 1, id + 10) AS a", "2000 + id % 450 AS b", "5000 + id AS c").repartition(5)
+    df = spark.range(900).selectExpr("id AS item", "if(id % 3 = 0, 1, id + 10) AS a", "2000 + id % 450 AS b", "5000 + id % 450 AS c").repartition(5)
     found, expected = {}, {}
     for row in postings.shared_keys(df, _keys, 2700).collect():
         found.setdefault(row.tile, []).append(row["item"])
     for row in df.collect():
         for key in (row.a, row.b, row.c):
             expected.setdefault(key, []).append(row["item"])
-    assert sorted(map(sorted, found.values())) == sorted(sorted(own) for own in expected.values() if len(own) > 1)
+    assert sorted(tuple(sorted(own)) for own in found.values()) == sorted({tuple(sorted(own)) for own in expected.values() if len(own) > 1})
