@@ -184,19 +184,26 @@ def match_trees(left: list, right: list) -> dict[tuple[int, ...], tuple[int, ...
     def match(a: list, b: list) -> tuple[int, list]:
         if a[0] != b[0]:
             return 0, []
-        rows = [[(0, None)] * (len(b[1]) + 1)]
-        for i, x in enumerate(a[1]):
+        # Equal siblings at both ends are partners, which leaves little to compare on long pages.
+        short = min(len(a[1]), len(b[1]))
+        head = next((i for i in range(short) if a[1][i] != b[1][i]), short)
+        tail = next((i for i in range(short - head) if a[1][-1 - i] != b[1][-1 - i]), short - head)
+        ends = [(i, i) for i in range(head)] + [(len(a[1]) - i, len(b[1]) - i) for i in range(tail, 0, -1)]
+        equal = [(i, j, match(a[1][i], b[1][j])) for i, j in ends]
+        rows = [[(0, None)] * (len(b[1]) - head - tail + 1)]
+        for i, x in enumerate(a[1][head:len(a[1]) - tail], head):
             row = [(0, None)]
-            for j, y in enumerate(b[1]):
+            for j, y in enumerate(b[1][head:len(b[1]) - tail]):
                 best = max(rows[-1][j + 1], row[-1], key=lambda cell: cell[0])
                 if x[0] == y[0]:
                     size, inner = match(x, y)
                     if rows[-1][j][0] + size > best[0]:
-                        best = rows[-1][j][0] + size, (rows[-1][j], i, j, inner)
+                        best = rows[-1][j][0] + size, (rows[-1][j], i, head + j, inner)
                 row.append(best)
             rows.append(row)
         size, last = rows[-1][-1]
-        pairs = []
+        size += sum(found for *_, (found, _) in equal)
+        pairs = [(i, j, inner) for i, j, (_, inner) in equal]
         while last:
             cell, i, j, inner = last
             pairs.append((i, j, inner))
@@ -261,11 +268,11 @@ def _slot_texts(batches):
 def main_text(blocks: list, slots: list[str | None], template: set[str]) -> str:
     """The blocks of the article, one a line.
 
-    Pages that mark their article have it there; others have it in what isn't template.
+    Pages that mark their article have it there, with headings that others share;
+    other pages have it in what isn't template.
     """
-    kept = [(text, inside) for (_, text, inside), slot in zip(blocks, slots) if slot not in template]
-    marked = any(inside for _, inside in kept)
-    return "\n".join(text for text, inside in kept if inside or not marked)
+    marked = any(inside for *_, inside in blocks)
+    return "\n".join(text for (_, text, inside), slot in zip(blocks, slots) if (inside if marked else slot not in template))
 
 
 def _extractor(batches):

@@ -2,6 +2,7 @@
 
 import html as entities
 import re
+import time
 
 from ledgerline.llm import html, queries
 
@@ -72,3 +73,17 @@ def test_trees_align_in_order():
     left = ["", [["h1", []], ["div", [["p", []]]], ["ul", []]]]
     right = ["", [["div", []], ["div", [["p", []]]], ["ul", []], ["p", []]]]
     assert html.match_trees(left, right) == {(): (), (1,): (1,), (1, 0): (1, 0), (2,): (2,)}
+
+
+def test_shared_headings_of_marked_articles_stay(spark):
+    page = "<body><p>Our recipes</p><article><h1>Pie {0}</h1><h2>Ingredients</h2><p>Flour {0}</p><h2>Method</h2><p>Bake {0}</p></article></body>"
+    texts = _texts(spark, [(f"http://food.test/{i}", page.format(i)) for i in range(12)])
+    assert texts == [f"Pie {i}\nIngredients\nFlour {i}\nMethod\nBake {i}" for i in range(12)]
+
+
+def test_long_pages_align_fast():
+    long = ["", [["h2", []], ["p", []]] * 4000]
+    shorter = ["", long[1][:3000] + [["ul", []]] + long[1][3002:]]
+    began = time.process_time()
+    found = html.match_trees(long, shorter)
+    assert time.process_time() - began < 2 and len(found) == 7999 and found[(7999,)] == (7998,)
