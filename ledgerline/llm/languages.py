@@ -94,17 +94,19 @@ def _counter(shared):
 def fit_languages(docs: DataFrame, sample: int = 2000, lang_col: str = "lang", text_col: str = "text") -> dict:
     """A model from about ``sample`` documents of each language, or all if there are fewer.
 
-    Rows without text or language are ignored. The model's size depends on the
-    number of languages alone.
+    Rows without text or language are ignored. Whole rows are drawn, so copies of a
+    text are drawn one by one, and each language has a row at least. The model's
+    size depends on the number of languages alone.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    sizes = dict(rows.groupBy("lang").count().collect())
+    rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+                       F.pmod(F.xxhash64(*docs.columns), F.lit(1_000_000)).alias("draw")).where("lang is not null and text is not null")
+    sizes = {lang: (n, low) for lang, n, low in rows.groupBy("lang").agg(F.count("*"), F.min("draw")).collect()}
     letters = _letter_table()
     if not sizes:
         return {"letters": letters, "langs": [], "scores": np.zeros((SLOTS, 0), np.float32), "scripts": np.zeros((len(SCRIPTS), 0), np.float32)}
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    most = F.create_map(*[F.lit(x) for lang, (n, low) in sizes.items() for x in (lang, max(low, int(min(1.0, sample / n) * 1_000_000)))])
+    chosen = rows.where(F.col("draw") <= most[F.col("lang")]).select("lang", "text")
     counts = (chosen.mapInArrow(_counter(spark.sparkContext.broadcast(letters)), "lang string, slot int, n long")
               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())
     langs = sorted(sizes)

@@ -48,3 +48,12 @@ def test_nothing_to_learn_from(spark):
     docs = cases.odd_documents(spark)
     empty = languages.fit_languages(docs.limit(0))
     assert {r.lang_pred for r in languages.identify_languages(docs, empty).collect()} == {"und"}
+
+
+def test_language_with_one_text_in_many_copies(spark):
+    """Made-up words; the copies are most of the rows."""
+    rare = "zyx wvut qrzy xwvu tyzx"
+    docs = cases.documents(spark, [rare] * 3000 + [" ".join(cases.words(i, 30)) for i in range(50)], langs=["aa"] * 3000 + ["bb"] * 50)
+    for sample in (1, 20):
+        found = languages.identify_languages(docs.where("doc_id in (5, 3010)"), languages.fit_languages(docs, sample=sample), keep=["doc_id"])
+        assert {r.row.doc_id: r.lang_pred for r in found.collect()} == {5: "aa", 3010: "bb"}
