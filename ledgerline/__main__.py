@@ -17,9 +17,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from ledgerline.plans import analytics_jobs, jobs, load_jobs, mart_parts, stream_jobs
+from ledgerline.plans import analytics_jobs, jobs, load_jobs, mart_parts, store_copies, stream_jobs
 
-JOB_MODULES = [jobs, load_jobs, analytics_jobs, stream_jobs, mart_parts]
+JOB_MODULES = [jobs, load_jobs, analytics_jobs, stream_jobs, mart_parts, store_copies]
 
 
 def available_jobs() -> dict[str, Callable]:

@@ -69,9 +69,9 @@ def product_refund_rate(stg_items: DataFrame, refunds: DataFrame) -> DataFrame:
              .alias("refund_rate"), "refunded_usd")
 
 
-def refund_adjusted_sales(stg_items: DataFrame, stg_orders: DataFrame,
-                          stg_products: DataFrame, refunds: DataFrame) -> DataFrame:
-    """The mart's revenue per (product name, order month) less refunds on its lines.
+def _sold_and_refunded(stg_items: DataFrame, stg_orders: DataFrame,
+                       stg_products: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per (product name, order month): revenue, number of refunds and refunded amount.
 
     A refund counts once per group: the group's lines are first summed by
     ``order_item_id``, and each sum meets the line's distinct refunds.
@@ -79,14 +79,32 @@ def refund_adjusted_sales(stg_items: DataFrame, stg_orders: DataFrame,
     per_line = sales_lines(stg_items, stg_orders, stg_products) \
         .groupBy("product_name", "month", "order_item_id").agg(F.sum("price_usd").alias("revenue"))
     per_refund = distinct_refunds(refunds).groupBy("order_item_id") \
-        .agg(F.sum("refund_usd").alias("refund"))
+        .agg(F.sum("refund_usd").alias("refund"), F.count("*").alias("refunds"))
     joined = per_line.join(per_refund, "order_item_id", "left").groupBy("product_name", "month").agg(
         F.sum("revenue").cast(REVENUE_TYPE).alias("revenue_usd"),
-        F.sum("refund").alias("refunds_usd"))
-    refunds_usd = F.coalesce(F.col("refunds_usd"), F.lit(0)).cast(REVENUE_TYPE)
+        F.sum("refunds").alias("refunds"), F.sum("refund").alias("refunds_usd"))
     return joined.select(
-        "product_name", "month", "revenue_usd", refunds_usd.alias("refunds_usd"),
-        (F.col("revenue_usd") - refunds_usd).cast(REVENUE_TYPE).alias("net_revenue_usd"))
+        "product_name", "month", "revenue_usd", F.coalesce("refunds", F.lit(0)).cast("bigint").alias("refunds"),
+        F.coalesce("refunds_usd", F.lit(0)).cast(REVENUE_TYPE).alias("refunds_usd"))
+
+
+def refund_adjusted_sales(stg_items: DataFrame, stg_orders: DataFrame,
+                          stg_products: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The mart's revenue per (product name, order month) less refunds on its lines."""
+    return _sold_and_refunded(stg_items, stg_orders, stg_products, refunds).select(
+        "product_name", "month", "revenue_usd", "refunds_usd",
+        (F.col("revenue_usd") - F.col("refunds_usd")).cast(REVENUE_TYPE).alias("net_revenue_usd"))
+
+
+def refund_share_by_month(stg_items: DataFrame, stg_orders: DataFrame,
+                          stg_products: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Refunds per (product name, order month) and their share of the revenue.
+
+    The month is that of the sale, whenever the refund came. The share is NULL
+    without revenue, and above 1 when more was refunded than sold.
+    """
+    share = F.col("refunds_usd").cast("double") / F.nullif(F.col("revenue_usd").cast("double"), F.lit(0.0))
+    return _sold_and_refunded(stg_items, stg_orders, stg_products, refunds).withColumn("refunded_share", share)
 
 
 def product_launch_sales(products: DataFrame, stg_items: DataFrame,
@@ -172,6 +190,18 @@ FROM rev LEFT JOIN ref ON rev.product_name IS NOT DISTINCT FROM ref.product_name
                       AND rev.month IS NOT DISTINCT FROM ref.month
 """
 
+REFUND_SHARE_BY_MONTH_SQL = f"""
+WITH sold AS (SELECT i.order_item_id, i.price_usd, p.product_name, CAST(date_trunc('month', o.created_at) AS DATE) AS month
+              FROM ({STG_ORDER_ITEMS_SQL}) i JOIN ({STG_ORDERS_SQL}) o USING (order_id) JOIN ({STG_PRODUCTS_SQL}) p USING (product_id)),
+back AS (SELECT s.product_name, s.month, COUNT(DISTINCT r.order_item_refund_id) AS refunds, SUM({_MONEY.format('r.refund_amount_usd')}) AS amount
+         FROM (SELECT DISTINCT product_name, month, order_item_id FROM sold) s
+         JOIN (SELECT DISTINCT * FROM order_item_refunds) r USING (order_item_id) GROUP BY ALL),
+revenue AS (SELECT product_name, month, SUM(price_usd) AS revenue_usd FROM sold GROUP BY ALL)
+SELECT v.product_name, v.month, v.revenue_usd, COALESCE(b.refunds, 0) AS refunds, COALESCE(b.amount, 0) AS refunds_usd,
+       CAST(COALESCE(b.amount, 0) AS DOUBLE) / NULLIF(CAST(v.revenue_usd AS DOUBLE), 0) AS refunded_share
+FROM revenue v LEFT JOIN back b ON v.product_name IS NOT DISTINCT FROM b.product_name AND v.month IS NOT DISTINCT FROM b.month
+"""
+
 PRODUCT_LAUNCH_SALES_SQL = f"""
 WITH la AS (SELECT product_id, MIN(created_at) AS launched_at FROM products
             WHERE product_id IS NOT NULL GROUP BY product_id),

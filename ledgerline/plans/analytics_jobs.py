@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import (
     activity,
+    cashbook,
     catalog_versions,
     customers,
     forecast,
+    marketing,
     orders,
     products,
     scoring,
@@ -187,3 +189,28 @@ def catalog_history_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, raw_dir: str, cutoff: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
     """Expected lines sold per product in the three months from the cutoff."""
     return forecast.demand_forecast(staging.stg_order_items(_raw(spark, raw_dir).order_items), cutoff)
+
+
+def refund_share_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refunds per product name and month of the sale, and their share of the revenue."""
+    raw = _raw(spark, raw_dir)
+    return products.refund_share_by_month(staging.stg_order_items(raw.order_items), staging.stg_orders(raw.orders),
+                                          staging.stg_products(raw.products), raw.refunds)
+
+
+def cash_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every sale and refund of the store in time order with a running balance."""
+    raw = _raw(spark, raw_dir)
+    return cashbook.cash_ledger(staging.stg_order_items(raw.order_items), raw.refunds)
+
+
+def abandoned_carts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers who left a cart behind and haven't ordered since, for a reminder."""
+    raw = _raw(spark, raw_dir)
+    return marketing.abandoned_carts(raw.pageviews, raw.sessions, raw.orders, raw.users)
+
+
+def customer_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One wide row per person: first source, visits, orders, profit and scores."""
+    raw = _raw(spark, raw_dir)
+    return marketing.customer_profiles(raw.users, raw.sessions, raw.orders, staging.stg_order_items(raw.order_items), raw.refunds)

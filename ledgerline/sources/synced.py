@@ -14,6 +14,7 @@ from ledgerline.sources.catalog import quote
 from ledgerline.sources.sinks import CatalogTarget
 
 PART = "_part"
+NO_LABEL = "none"
 
 
 def row_differences(source: DataFrame, copy: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ class SyncedTable:
     def _write(self, df: DataFrame) -> tuple[str, list[str]]:
         """Write rows below a new folder; the folder, and the labels of its parts."""
         folder = f"{self.target.path(self.name)}/v-{uuid.uuid4().hex[:16]}"
-        labelled = df.withColumn(PART, F.coalesce(self.part.cast("string"), F.lit("none")))
+        labelled = df.withColumn(PART, F.coalesce(self.part.cast("string"), F.lit(NO_LABEL)))
         labelled.write.partitionBy(PART).parquet(folder)
         stored = df.sparkSession.read.schema(labelled.schema).parquet(folder)
         return folder, [row[0] for row in stored.select(PART).distinct().collect()]
@@ -70,29 +71,37 @@ class SyncedTable:
     def read(self) -> DataFrame:
         return self.target.read(self.name).drop(PART)
 
+    def read_parts(self, labels: list[str]) -> DataFrame:
+        """The rows of the parts with these labels."""
+        return self.target.read(self.name).where(F.col(PART).isin(labels)).drop(PART)
+
+    def replace_parts(self, df: DataFrame, labels: list[str]) -> None:
+        """Store ``df``, whose rows all belong to these parts, in their place, one part after the other."""
+        spark, name = self.target.spark, self.target.name(self.name)
+        folder, written = self._write(df)
+        for part in labels:
+            spec = "PARTITION ({} = '{}')".format(PART, part.replace("\\", "\\\\").replace("'", "\\'"))
+            if part in written:
+                path = f"{folder}/{PART}={_escaped(part)}"
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec}")
+                spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{path}'")
+            else:
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+        spark.catalog.refreshTable(name)
+
     def sync(self, source: DataFrame) -> DataFrame:
         """Make the copy equal to ``source``, which has the same columns, and return :func:`row_differences`.
 
         A run that breaks off leaves whole parts, old or new; the next one finds
         what is still missing.
         """
-        spark, name = self.target.spark, self.target.name(self.name)
-        require_checkpoint_root(spark)
+        require_checkpoint_root(source.sparkSession)
         changes = row_differences(source, self.read()).checkpoint()
-        label = F.coalesce(self.part.cast("string"), F.lit("none"))
+        label = F.coalesce(self.part.cast("string"), F.lit(NO_LABEL))
         touched = [row[0] for row in changes.select(label).distinct().collect()]  # one row per part
         if touched:
-            before = self.target.read(self.name).where(F.col(PART).isin(touched)).drop(PART)
-            folder, written = self._write(before.exceptAll(_repeated(changes, "removed")).unionAll(_repeated(changes, "added")))
-            for part in touched:
-                spec = "PARTITION ({} = '{}')".format(PART, part.replace("\\", "\\\\").replace("'", "\\'"))
-                if part in written:
-                    path = f"{folder}/{PART}={_escaped(part)}"
-                    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec}")
-                    spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{path}'")
-                else:
-                    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
-            spark.catalog.refreshTable(name)
+            before = self.read_parts(touched)
+            self.replace_parts(before.exceptAll(_repeated(changes, "removed")).unionAll(_repeated(changes, "added")), touched)
         return changes
 
 
