@@ -212,14 +212,16 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     id_type = texts.schema["id"].dataType.simpleString()
     chunks = stored(texts.mapInArrow(_packer, f"chunk long, tune boolean, id array<{id_type}>, train array<boolean>, text array<binary>"), "chunks")
     size = chunks.agg(F.sum(F.expr("aggregate(text, 0L, (n, x) -> n + octet_length(x))"))).first()[0] or 0
-    asked = chunks.mapInArrow(_asker(max(1, -(-size // RANGE_BYTES))), "part int, chunk long, tune boolean, keys binary, counts binary")
+    ranges = max(1, -(-size // RANGE_BYTES))
+    asked = chunks.mapInArrow(_asker(ranges), "part int, chunk long, tune boolean, keys binary, counts binary")
     answers = stored(asked.groupBy("part").applyInArrow(_answer, "part int, chunk long, counts binary, totals array<long>"), "counts")
     total, distinct, fit_total, fit_distinct = (n or 0 for n in answers.agg(*[F.sum(F.col("totals")[i]) for i in range(4)]).first())
 
-    # A chunk's answers are as many as its own n-grams.
-    by_chunk = (answers.where("chunk is not null").groupBy("chunk")
+    # A chunk's answers are as many as its own n-grams. A task gets few chunks, as
+    # Spark may hand all of a task's rows to Python at once.
+    by_chunk = (answers.where("chunk is not null").select("part", "chunk", "counts").repartition(ranges, "chunk").groupBy("chunk")
                 .agg(F.array_sort(F.collect_list(F.struct("part", "counts"))).alias("answers")))
-    answered = chunks.join(by_chunk, "chunk")
+    answered = chunks.repartition(ranges, "chunk").join(by_chunk, "chunk")
     bins = (answered.where("tune").mapInArrow(_binner(fit_total), "bucket int, word int, pair int, n long")
             .groupBy("bucket", "word", "pair").agg(F.sum("n").alias("n")).toPandas().to_numpy())
     weights = fit_weights(bins, 1 / (fit_distinct + 1))
