@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import arrays
 from ledgerline.llm.storage import stored
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 4 << 20
 RANGE_BYTES = 12 << 20  # text for each range of hashes
 BUCKETS = 48  # contexts by the bits of their count
 STEPS = 8  # bins for each factor of two of a probability
