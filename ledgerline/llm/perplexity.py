@@ -79,6 +79,16 @@ def _distinct(tokens: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
 
 
+def _pack(keys: np.ndarray) -> np.ndarray:
+    """Sorted hashes as steps from one to the next, highest bytes first together: these are 0 and compress away."""
+    return np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).astype(">u8").view(np.uint8).reshape(-1, 8).T).ravel()
+
+
+def _unpack(packed: np.ndarray) -> np.ndarray:
+    """The hashes that :func:`_pack` was given."""
+    return np.cumsum(np.ascontiguousarray(packed.reshape(8, -1).T).view(">u8").ravel().astype(np.uint64), dtype=np.uint64)
+
+
 def _asker(ranges: int):
     """A function for mapInArrow: a chunk's distinct n-grams and own counts, by range."""
 
@@ -94,7 +104,7 @@ def _asker(ranges: int):
                 parts = list(zip(cuts[full], cuts[full + 1]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(full, pa.int32()), pa.array([batch.column("chunk")[row].as_py()] * len(full), pa.int64()),
-                     pa.array([batch.column("tune")[row].as_py()] * len(full)), arrays.as_binary([keys[a:b] for a, b in parts]),
+                     pa.array([batch.column("tune")[row].as_py()] * len(full)), arrays.as_binary([_pack(keys[a:b]) for a, b in parts]),
                      arrays.as_binary([counts[a:b] for a, b in parts])], ["part", "chunk", "tune", "keys", "counts"])
 
     return ask
@@ -102,7 +112,7 @@ def _asker(ranges: int):
 
 def _answer(table: pa.Table) -> pa.Table:
     """For applyInArrow: the counts of one range over all chunks, for each chunk; and the range's totals."""
-    keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("keys")]
+    keys = [_unpack(np.frombuffer(x.as_buffer(), np.uint8)) for x in table.column("keys")]
     counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("counts")])
     tune = np.repeat(table.column("tune").to_numpy(), [len(x) for x in keys])
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)

@@ -68,3 +68,8 @@ def test_word_order_counts(spark):
     rows = {r.doc_id: r for r in perplexity.score_texts(cases.documents(spark, texts), F.col("doc_id") < 40).collect()}
     assert rows[40].score > rows[41].score + 3
     assert rows[40].base_score == pytest.approx(rows[41].base_score)
+
+
+def test_packed_hashes_come_back():
+    hashes = np.array([0, 1, 255, 1 << 40, (1 << 64) - 1], np.uint64)
+    assert (perplexity._unpack(perplexity._pack(hashes)) == hashes).all()
