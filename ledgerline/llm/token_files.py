@@ -25,8 +25,11 @@ KNOWN_BYTES = 256 << 20  # memory for words whose ids a worker process remembers
 BROADCAST_FILES = 500_000  # starts of so many files, about 20 MB, are sent to all tasks
 RANK_BITS = 512  # bits for each entry of a rank directory
 _SPACE = re.compile(rb"\s")
-#: ASCII letters, then ASCII punctuation but the apostrophe.
-_LETTERS_FIRST = re.compile(rb"([A-Za-z]+)([!-&(-/:-@\[-`{-~]+)")
+#: Letters of ASCII and Latin-1, then ASCII punctuation but the apostrophe.
+_LETTERS_FIRST = re.compile(rb"((?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])*)([!-&(-/:-@\[-`{-~]*)")
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+#: The characters by which a byte-level vocabulary spells the other bytes.
+_SPELLING = {byte: 0x100 + i for i, byte in enumerate(sorted({*range(0x100)}.difference(_PRINTED)))}
 
 
 def _padded(values: np.ndarray) -> bytes:
@@ -98,8 +101,8 @@ def _pieces(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
     yield text[at:]
 
 
-class WordIds:
-    """The token ids of words, remembered by their spelling.
+class WordIds(dict):
+    """The token ids of words, four bytes for each, remembered by their spelling.
 
     As the value of a broadcast it lives as long as a worker process, so tasks
     that follow each other need not encode their common words again.
@@ -107,29 +110,32 @@ class WordIds:
 
     def __init__(self, tokenizer_json: str) -> None:
         self._json, self._tokenizer = tokenizer_json, None
-        self._known: dict[bytes, bytes] = {}
         self._held = 0
 
     def __reduce__(self):
         return WordIds, (self._json,)
 
-    def _add(self, words: list[bytes], ids: list[bytes]) -> None:
-        self._known.update(zip(words, ids))
-        self._held += sum(map(len, words)) + sum(map(len, ids)) + 200 * len(words)
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Letters and the punctuation after them are encoded apart, as the tokenizer parts them."""
-        parts = [_LETTERS_FIRST.fullmatch(word) for word in words]
-        parts = [match.groups() if match else (word, b"") for match, word in zip(parts, words)]
-        parts = [(start.lower() if start.isalpha() else start, end) for start, end in parts]
-        new = list({part for pair in parts for part in pair}.difference(self._known))
-        coded = self._tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
-        self._add(new, [np.array(x.ids, "<u4").tobytes() for x in coded])
-        known = self._known
-        self._add(words, [known[start] + known[end] if end else known[start] for start, end in parts])
+    def __missing__(self, word: bytes) -> bytes:
+        """Letters and the punctuation after them are encoded apart, as the tokenizer parts them.
+
+        Each of them is in a form that the tokenizer's model takes as it is; other words need all its steps.
+        """
+        match = _LETTERS_FIRST.fullmatch(word)
+        if not match:
+            found = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        elif all(match.groups()):
+            found = self[match[1]] + self[match[2]]
+        elif (lower := word.lower() if word.isascii() else word.decode().lower().encode()) != word:
+            found = self[lower]
+        else:
+            tokens = self._model.tokenize(word.decode("latin-1").translate(_SPELLING))
+            found = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        self[word] = found
+        self._held += len(word) + len(found) + 200
+        return found
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a text, four bytes for each."""
+        """The ids of a text."""
         if self._tokenizer is None:
             import os
 
@@ -139,15 +145,13 @@ class WordIds:
             self._tokenizer = Tokenizer.from_str(self._json)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
+            self._model = self._tokenizer.model
         ids = []
         for piece in _pieces(text):
             if self._held > KNOWN_BYTES:
-                self._known.clear()
+                self.clear()
                 self._held = 0
-            words = piece.split()
-            if new := list(set(words).difference(self._known)):
-                self._learn(new)
-            ids.append(b"".join(map(self._known.__getitem__, words)))
+            ids.append(b"".join(map(self.__getitem__, piece.split())))
         return b"".join(ids)
 
 
@@ -183,7 +187,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the token ids of all texts below ``folder``, in ascending order of ids.
 
-    ``tokenizer_file`` is the JSON file of a tokenizer that ignores white space and
+    ``tokenizer_file`` is the JSON file of a byte-level tokenizer that ignores white space and
     case and parts letters from punctuation. No special tokens are added but ``end_id``, which ends each document if given.
     A null text counts as empty. Document ids are whole numbers; rows without one
     come first, and rows with equal ids follow each other in a fixed order.

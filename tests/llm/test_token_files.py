@@ -55,6 +55,16 @@ def test_odd_rows_over_several_files(spark, vocabulary, scratch, monkeypatch):
     assert sorted(((row.doc_id, bytes(row.ids)) for row in found), key=repr) == sorted(((i, ids.tobytes()) for i, ids in expected), key=repr)
 
 
+def test_plain_words_need_the_model_alone(vocabulary):
+    """Made-up words of Latin letters with punctuation skip the tokenizer's slow steps and get its ids."""
+    with open(vocabulary, encoding="utf-8") as file:
+        words = token_files.WordIds(file.read())
+    texts = ["Rehain.%%% UND andanoue", "\u00c9t\u00e9, na\u00efve! Stra\u00dfe \u00c5ngstr\u00f6m", "... a, \u00ff&"]
+    words.encode(b"")
+    words._tokenizer = object()
+    assert [words.encode(text.encode()) for text in texts] == [ids[:-1].tobytes() for ids in _ids(vocabulary, texts)]
+
+
 def test_empty_table(spark, vocabulary, scratch):
     token_files.write_token_files(cases.documents(spark, []), vocabulary, f"{scratch}/none")
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
