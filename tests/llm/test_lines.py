@@ -97,3 +97,24 @@ def test_repeated_words_do_not_cancel_out():
     words = np.repeat(arrays.mix(np.arange(10)), 14)
     one, other = lines._parities(words, np.array([70, 70]))
     assert 2 * lines._edits(70, 80) < np.bitwise_count(one ^ other).sum() <= 140
+
+
+def test_quoted_passages_do_not_bring_lines_together(spark, monkeypatch):
+    """Made-up lines that quote one passage and have nothing else in common."""
+    draw, passage = random.Random(5), " ".join(f"quoted{i}" for i in range(12))
+    texts = [" ".join([*(f"word{draw.randrange(20)}" for _ in range(15)), passage, *(f"word{draw.randrange(20)}" for _ in range(15))]) for _ in range(200)]
+    sizes, link = [], lines.linked_groups
+
+    def linked(tiles, *rest):
+        sizes.extend(r["count"] for r in tiles.groupBy("tile").count().collect())
+        return link(tiles, *rest)
+
+    monkeypatch.setattr(lines, "linked_groups", linked)
+    assert lines.drop_repeated_lines(cases.documents(spark, texts)).where("removed_lines > 0").count() == 0
+    assert max(sizes) < 20
+
+
+def test_long_lines_are_told_apart_without_comparing_them():
+    words = arrays.mix(np.arange(2000))
+    one, other = lines._parities(words, np.array([1000, 1000]), lines.WIDE)
+    assert 2 * lines._edits(1000, 80) < np.bitwise_count(one ^ other).sum() <= 2000
