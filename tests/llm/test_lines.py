@@ -118,3 +118,11 @@ def test_long_lines_are_told_apart_without_comparing_them():
     words = arrays.mix(np.arange(2000))
     one, other = lines._parities(words, np.array([1000, 1000]), lines.WIDE)
     assert 2 * lines._edits(1000, 80) < np.bitwise_count(one ^ other).sum() <= 2000
+
+
+def test_texts_stay_in_spark(spark, capsys):
+    """Whole texts in Python workers would take much of an executor's memory."""
+    rest = lines.drop_repeated_lines(cases.documents(spark, ["one two three four five\n\nno"] * 2 + [None]))
+    rest.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert [r.text for r in rest.orderBy("doc_id").collect()] == ["one two three four five\n\nno", "\nno", None]
