journey_attribution: follow only the visits of customers who ordered

Symptom: The query shuffled 227 MB for 20 MB of input tables, since every visit went through each of its steps.
Evidence: Of 1.0 million visits, 0.22 million are by customers with an order, yet all were sorted and sent for the list of sources, the totals per hour and the running totals. The tables were read several times over: 4.2 million rows in all.
Fix: Visits are first reduced to customers with an order, by a semi join, and stored once in the checkpoint folder, where the later steps read them. Results are the same.
Effect: at 1 GB of input CPU 492 -> 299 s, shuffle 2.18 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.21 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 302 -> 141 MB; at 6 GB of input CPU 1487 -> 661 s, shuffle 13.70 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 1.24 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 453 -> 344 MB; with hot keys, at 1 GB of input CPU 470 -> 307 s, shuffle 2.18 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.21 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 302 -> 141 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.expressions import REVENUE_TYPE, cast_money, month_start
 from ledgerline.operators.running import with_running_totals
 from ledgerline.operators.staging import STG_ORDER_ITEMS_SQL
+from ledgerline.session import require_checkpoint_root
 
 
 def order_heads(orders: DataFrame) -> DataFrame:
@@ -57,19 +58,23 @@ def journey_attribution(sessions: DataFrame, orders: DataFrame, stg_items: DataF
     An order's journey is all visits of its customer up to its time. No order is
     joined with all those visits: for each source that a customer came from,
     running totals give the number of visits before each order and the last one.
-    So an order has one row per source, however often its customer came.
+    So an order has one row per source, however often its customer came. Most
+    visits are by people who never order; the others are stored once, as several
+    steps read them.
     """
+    require_checkpoint_root(sessions.sparkSession)
     revenue = stg_items.where(F.col("order_id").isNotNull()).distinct().groupBy("order_id").agg(F.sum("price_usd").alias("revenue"))
     placed = order_heads(orders).where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull()).join(revenue, "order_id", "left") \
         .select("user_id", "created_at", "order_id", F.coalesce("revenue", F.lit(0)).cast(REVENUE_TYPE).alias("revenue"))
     # A key that is never NULL stands for the source, also for direct traffic.
     source = F.coalesce(F.concat(F.lit("="), F.col("utm_source")), F.lit(""))
-    visits = sessions.where(F.col("user_id").isNotNull()).select(
-        "user_id", source.alias("source"), "created_at", F.struct("created_at", "website_session_id").alias("visit"))
+    of_buyers = sessions.join(orders, "user_id", "left_semi").select("user_id", source.alias("source"), "created_at", "website_session_id").checkpoint()
+    visits = of_buyers.select("user_id", "source", "created_at", F.struct("created_at", "website_session_id").alias("visit"))
     sources = visits.groupBy("user_id", "source").agg(F.min("visit").alias("first"))
 
-    seen = visits.withColumns({"is_order": F.lit(0), "order_id": F.lit(None).cast("bigint"), "revenue": F.lit(None).cast(REVENUE_TYPE), "first": F.col("visit")})
-    asked = placed.join(sources, "user_id").withColumns({"is_order": F.lit(1), "visit": F.lit(None).cast(seen.schema["visit"].dataType)})
+    no_visit = F.lit(None).cast(visits.schema["visit"].dataType)
+    seen = visits.withColumns({"is_order": F.lit(0), "order_id": F.lit(None).cast("bigint"), "revenue": F.lit(None).cast(REVENUE_TYPE), "first": no_visit})
+    asked = placed.join(sources, "user_id").withColumns({"is_order": F.lit(1), "visit": no_visit})
     journeys = with_running_totals(
         seen.unionByName(asked), ["user_id", "source"], "created_at", ["created_at", "is_order"],
         {"visits": ("sum", F.lit(1) - F.col("is_order")), "last": ("max", F.col("visit"))}).where((F.col("is_order") == 1) & (F.col("visits") > 0))

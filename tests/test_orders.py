@@ -48,6 +48,22 @@ def test_amounts_of_a_month_agree_for_a_customer_with_most_orders(spark):
     assert {r.utm_source for r in found.collect()} == {"a", "b", None}
 
 
+def test_journeys_store_the_visits_they_need(spark, sf001):
+    raw = RawLayer(spark, sf001)
+    found = orders.journey_attribution(raw.sessions, raw.orders, staging.stg_order_items(raw.order_items))
+    assert not [f for f in found.inputFiles() if "website_sessions" in f]
+
+
+def test_journeys_leave_out_what_has_no_customer_or_time(spark):
+    hour = dt.timedelta(hours=1)
+    sessions = spark.createDataFrame([(1, START, 7, "a"), (2, START + hour, 7, None), (3, None, 7, "b"), (4, START, None, "a"), (5, START, 8, "a")], SESSIONS)
+    placed = spark.createDataFrame([(10, START + 2 * hour, 2, 7)] * 2 + [(11, None, 1, 7), (12, START + hour, 4, None), (13, START - hour, 1, 7), (None, START + hour, 5, 8)],
+                                   "order_id long, created_at timestamp_ntz, website_session_id long, user_id long")
+    items = spark.createDataFrame([(i, START, order, 1, True, 10, 1) for i, order in enumerate([10, 11, 12, 13, None])], "order_item_id long, created_at timestamp_ntz, order_id long, product_id long, is_primary_item boolean, price_usd long, cogs_usd long")
+    found = orders.journey_attribution(sessions, placed, items).collect()
+    assert {r.utm_source: (r.orders, r.first_touch_usd, r.last_touch_usd, r.linear_usd) for r in found} == {"a": (1, 10, 0, 5), None: (1, 0, 10, 5)}
+
+
 def test_restated_orders_give_one_row(spark):
     placed = spark.createDataFrame([(1, START, 5, 7), (1, START - dt.timedelta(hours=2), 6, 7), (2, START - dt.timedelta(hours=1), 5, 7), (3, None, 5, 7), (4, START, 5, None)],
                                    "order_id long, created_at timestamp_ntz, website_session_id long, user_id long")
