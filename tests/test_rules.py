@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -45,6 +46,23 @@ def test_session_summary_ties_and_repeats(spark):
     assert (r.pageviews, r.landing_url, r.exit_url, r.duration_seconds) == (4, "/b", "/d", 5)
 
 
+def test_copies_go_and_visits_stay_together(spark):
+    # made up for the test: short visits, one of 200 hours, copies, repeated ids with other values, and missing ones
+    start = dt.datetime(2024, 1, 1)
+    rows = [(4 * v + i, start + dt.timedelta(days=v, minutes=i), v, f"/{i}") for v in range(100) for i in range(4)]
+    rows += [(1000 + i, start + dt.timedelta(hours=i), 777, None) for i in range(200)]
+    rows += rows[::3] + [(1, start, 0, "/other"), (1, start, 5, "/1")] + [(2, None, 0, "/2"), (3, None, None, None)] * 2
+    pv = spark.createDataFrame(rows, "website_pageview_id bigint, created_at timestamp_ntz, website_session_id bigint, pageview_url string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = traffic.distinct_pageviews(pv).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert Counter((r.website_pageview_id, r.created_at, r.website_session_id, r.url_key) for r in found) == Counter(set(rows))
+    parts = {v: {r.part for r in found if r.website_session_id == v and r.created_at} for v in (1, 2, 3, 777)}
+    assert [len(parts[v]) for v in (1, 2, 3)] == [1, 1, 1] and len(parts[777]) > 1
+
+
 def test_billing_test_reports_both_pages_even_unseen(spark):
     pv = spark.createDataFrame([(1, "2024-01-01 00:00:00", 5, "/billing")],
                                "website_pageview_id bigint, created_at string, "
