sessionize_pageviews: two shuffles instead of three

Symptom: The query shuffled 140 MB for 50 MB of page views.
Evidence: Removing repeated rows scattered the page views of a visit, so 2.36 million of 2.87 million rows went through another shuffle (73 MB) to be combined by half hour.
Fix: Page views are shuffled once by visit and hour. One sort there finds the copies and reduces each half hour of a visit to a row, and only these rows are shuffled by visit. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 283 -> 234 s, shuffle 1.54 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 1007 -> 648 s, shuffle 9.58 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 872 -> 940 MB; with hot keys, at 1 GB of input CPU 266 -> 243 s, shuffle 1.41 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -11,15 +11,21 @@ from ledgerline.operators.traffic import seconds_between
 def sessionize_pageviews(pageviews: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """One row per stretch of a visit in which no two page views are further apart than the gap.
 
-    Page views within one time slot as long as the gap always belong together, so
-    they are first combined to one row per visit and slot. That is a plain
-    aggregate which Spark begins before the shuffle, and it leaves even a crawler
-    visit with no more rows than the time span has slots. Only those rows are then
+    Page views within one time slot no longer than the gap always belong together,
+    so each slot of a visit is first reduced to one row: its last page view, with
+    the time of the first and the number of different ones. Slots end with the hour,
+    and page views are shuffled by visit and hour, which spreads a crawler visit.
+    Only the slots, of which it has no more than the time span holds, are then
     ordered per visit to find the gaps. Repeated rows of a page view count once.
     """
-    views = pageviews.select("website_pageview_id", "website_session_id", "created_at").distinct()
-    slots = views.groupBy("website_session_id", F.window("created_at", f"{gap_minutes} minutes")).agg(
-        F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), F.count("*").alias("pageviews"))
+    hour = F.date_trunc("hour", "created_at")
+    views = pageviews.select("website_pageview_id", "website_session_id", "created_at").repartition("website_session_id", hour) \
+        .withColumn("slot", F.window("created_at", f"{gap_minutes} minutes")["start"])
+    in_slot = Window.partitionBy("website_session_id", hour, "slot").orderBy("created_at", "website_pageview_id")
+    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slots = views.select(
+        "website_session_id", F.first("created_at").over(so_far).alias("started_at"), F.col("created_at").alias("ended_at"),
+        F.dense_rank().over(so_far).alias("pageviews"), F.lead("created_at").over(in_slot).alias("next_at")).where(F.col("next_at").isNull())
     in_order = Window.partitionBy("website_session_id").orderBy("started_at")
     idle = F.col("started_at") > F.lag("ended_at").over(in_order) + F.make_dt_interval(mins=F.lit(gap_minutes))
     parted = slots.withColumn("idle", F.coalesce(idle, F.lit(False)).cast("int")).withColumn("stretch", F.sum("idle").over(in_order))

@@ -34,6 +34,21 @@ def test_stretch_ends_after_more_than_the_gap(spark):
     assert [(r.pageviews, r.duration_seconds) for r in found] == [(3, 3600), (1, 0), (1, 0)]
 
 
+@pytest.mark.parametrize("gap", [7, 45, 100])
+def test_stretches_go_on_past_the_hour(spark, gap):
+    minutes = [50, 56, 62, 106, 150, 249, 350, 451]
+    rows = [(i, visit, START + dt.timedelta(minutes=m)) for visit in (1, None) for i, m in enumerate(minutes)] * 2 + [(9, 1, None)]
+    views = spark.createDataFrame(rows, "website_pageview_id long, website_session_id long, created_at timestamp_ntz")
+    found = activity.sessionize_pageviews(views, gap).orderBy("started_at").collect()
+    expected = {7: [3, 1, 1, 1, 1, 1], 45: [5, 1, 1, 1], 100: [6, 1, 1]}[gap]
+    assert all([r.pageviews for r in found if r.website_session_id == visit] == expected for visit in (1, None))
+
+
+def test_stretches_take_two_shuffles(spark, sf001):
+    found = activity.sessionize_pageviews(RawLayer(spark, sf001).pageviews)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_amounts_of_a_month_agree_for_a_customer_with_most_orders(spark):
     n = 3000
     sessions = spark.createDataFrame([(i, START + dt.timedelta(minutes=7 * i), 1 if i % 3 else i, ["a", "b", None][i % 2 + (i % 5 == 0)]) for i in range(n)], SESSIONS)
